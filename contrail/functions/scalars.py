@@ -49,7 +49,7 @@ ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 def parse_iso_date(c: Column) -> Column:
     """``YYYY-MM-DD`` text to a date; any other text (or an impossible date) to null."""
-    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_number(c: Column) -> Column:
