@@ -15,6 +15,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.functions.frames import small_frame
 from contrail.functions import distributions as D
 from contrail.functions import scalars as S
 from contrail.operators.aggregate import group_stats, running_total_small
@@ -427,7 +428,8 @@ def correlate_with_frame(df: DataFrame, variables: list[str], with_vars: list[st
             t = r * math.sqrt((n - 2) / (1.0 - r * r))
             p = D.t_sf_two_sided(t, n - 2)
         out.append((w, v, r, n, p))
-    return df.sparkSession.createDataFrame(
+    return small_frame(
+        df.sparkSession,
         out, "with_variable string, variable string, r double, n bigint, p_value double"
     )
 
