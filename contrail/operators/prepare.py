@@ -240,11 +240,16 @@ def dummy_encode(df: DataFrame, cols: list[str], codes: LabelCodes | None = None
         codes = fit_label_codes(df.select(*cols).na.drop(), cols)
     exprs = {}
     names = []
+    taken = {n.lower() for n in df.columns}
     for c in cols:
         levels = sorted(codes.small.get(c, {}))
         levels = [lv for lv in levels if lv != MISSING_CATEGORY]
-        for lv in levels[1:]:
+        for i, lv in enumerate(levels[1:], start=1):
             name = f"{c}{prefix_sep}{lv}"
+            if name.lower() in taken:
+                # Column names compare without case; a level differing only in case gets its code appended.
+                name = f"{name} ({i})"
+            taken.add(name.lower())
             exprs[name] = F.when(F.col(c) == F.lit(lv), 1).otherwise(0).cast("int")
             names.append(name)
     return df.withColumns(exprs), names
