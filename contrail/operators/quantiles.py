@@ -4,17 +4,20 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 task's memory, which does not survive a table of billions of rows. Here an
 order statistic is found by narrowing a value bracket instead:
 
-1. one aggregate gives each column's count, minimum and maximum;
-2. each pass splits the current bracket into equal-width buckets and counts
-   values per bucket (``groupBy(target, bucket)`` with map-side partial
-   aggregation, so a hot value costs nothing extra);
-3. the bucket holding the wanted rank becomes the next bracket (shrunk to the
-   bucket's own min and max), until it holds a single distinct value or few
-   enough values to count them per value.
-
-Every pass is one scan of the pruned columns; the Spark driver receives at most
-``targets x buckets`` rows per pass. All brackets of all requested ranks are
-advanced together, so a pass serves every column at once.
+1. one aggregate gives each column's count, minimum, maximum and a sketch
+   grid of 1000 quantiles (``percentile_approx``, rank error at most n/10000);
+   the grid brackets every wanted rank between two nearby grid values;
+2. each further pass counts, per wanted rank, the values below the bracket,
+   above it, and inside it (per value when the bracket holds few enough
+   values, else per equal-width bucket), with map-side partial aggregation,
+   so a hot value costs nothing extra;
+3. a bucket holding the wanted rank becomes the next bracket, until the rank
+   falls on a single value.
+
+Up to a few tens of millions of values per column this takes two scans; a
+larger table adds a pass per factor of about a thousand. Each pass returns at
+most ``targets x buckets`` (or ``targets x collect_limit``) small rows to the
+Spark driver. All wanted ranks of all columns advance together.
 """
 
 from __future__ import annotations
@@ -28,15 +31,18 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_LIMIT = 20_000
 MAX_PASSES = 200
+GRID = 1000
+GRID_ACCURACY = 10_000
 
 
 @dataclass
 class ColumnSummary:
-    """Count of non-null values, minimum and maximum of one column."""
+    """Count of non-null values, minimum, maximum and a sketch grid of one column."""
 
     n: int
     min: float | None
     max: float | None
+    grid: list[float] | None = None
 
 
 @dataclass
@@ -44,24 +50,38 @@ class _Probe:
     column: str
     lo: float
     hi: float
-    below: int
+    below: int  # values below ``lo`` (None: counted in the next pass)
     by_value: bool
     ranks: list = field(default_factory=list)  # (key, rank)
 
 
-def summarize(df: DataFrame, values: dict[str, Column]) -> dict[str, ColumnSummary]:
-    """Count, min and max of each named expression in one aggregate."""
+def summarize(df: DataFrame, values: dict[str, Column], grid: bool = True) -> dict[str, ColumnSummary]:
+    """Count, min, max (and the sketch grid) of each named expression, in one aggregate."""
+    probs = [i / GRID for i in range(GRID + 1)]
     aggs = []
     for i, expr in enumerate(values.values()):
         v = expr.cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
+        if grid:
+            aggs.append(F.percentile_approx(v, probs, GRID_ACCURACY).alias(f"g{i}"))
     row = df.agg(*aggs).first()
     return {
-        name: ColumnSummary(int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"])
+        name: ColumnSummary(int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], list(row[f"g{i}"]) if grid and row[f"g{i}"] else None)
         for i, name in enumerate(values)
     }
 
 
+def _initial_bracket(s: ColumnSummary, rank: int, collect_limit: int) -> tuple[float, float, bool]:
+    """A value bracket holding ``rank`` by the sketch guarantee, and whether to count it per value."""
+    if s.grid is None or s.n <= collect_limit:
+        return s.min, s.max, s.n <= collect_limit
+    j = int(rank * GRID // s.n)
+    lo = s.grid[max(j - 1, 0)]
+    hi = s.grid[min(j + 2, GRID)]
+    expected = 3 * s.n / GRID + 2 * s.n / GRID_ACCURACY
+    return lo, hi, expected * 2 <= collect_limit
+
+
 def order_statistics(
     df: DataFrame,
     values: dict[str, Column],
@@ -88,9 +108,9 @@ def order_statistics(
         if s.min == s.max:
             result[key] = float(s.min)
             continue
-        pk = (name, s.min, s.max, 0, s.n <= collect_limit)
-        probe = probes.setdefault(pk, _Probe(name, s.min, s.max, 0, s.n <= collect_limit))
-        probe.ranks.append((key, rank))
+        lo, hi, by_value = _initial_bracket(s, rank, collect_limit)
+        pk = (name, lo, hi, by_value)
+        probes.setdefault(pk, _Probe(name, lo, hi, None, by_value)).ranks.append((key, rank))
 
     cols = {name: expr.cast("double") for name, expr in values.items()}
     for _ in range(MAX_PASSES):
@@ -100,17 +120,21 @@ def order_statistics(
         entries = []
         for i, p in enumerate(plist):
             v = cols[p.column]
-            inside = (v >= F.lit(p.lo)) & (v <= F.lit(p.hi))
-            if p.by_value:
-                k = v
+            if p.by_value or p.hi == p.lo:
+                inside_key = v
             else:
                 scaled = F.floor((v - F.lit(p.lo)) / F.lit(p.hi - p.lo) * F.lit(float(buckets)))
-                k = F.least(scaled, F.lit(buckets - 1)).cast("double")
-            entries.append(F.struct(F.lit(i).alias("t"), F.when(inside, k).alias("k"), v.alias("v")))
+                inside_key = F.least(scaled, F.lit(buckets - 1)).cast("double")
+            if p.below is None:
+                zone = F.when(v < F.lit(p.lo), 0).when(v > F.lit(p.hi), 2).when(v.isNotNull(), 1)
+            else:
+                zone = F.when((v >= F.lit(p.lo)) & (v <= F.lit(p.hi)), 1)
+            key = F.when(zone == 1, inside_key).otherwise(F.lit(0.0))
+            entries.append(F.struct(F.lit(i).alias("t"), zone.alias("z"), key.alias("k"), v.alias("v")))
         counted = (
             df.select(F.inline(F.array(*entries)))
-            .where(F.col("k").isNotNull())
-            .groupBy("t", "k")
+            .where(F.col("z").isNotNull())
+            .groupBy("t", "z", "k")
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect()
         )
@@ -119,22 +143,25 @@ def order_statistics(
             groups.setdefault(r["t"], []).append(r)
         next_probes: dict[tuple, _Probe] = {}
         for i, p in enumerate(plist):
-            rows = sorted(groups.get(i, []), key=lambda r: r["k"])
+            rows = sorted(groups.get(i, []), key=lambda r: (r["z"], r["k"]))
+            base = p.below or 0
             for key, rank in p.ranks:
-                want = rank - p.below
+                want = rank - base
                 seen = 0
+                hit = None
                 for r in rows:
                     if seen + r["c"] > want:
+                        hit = r
                         break
                     seen += r["c"]
-                else:
+                if hit is None:
                     raise RuntimeError("order statistic bracket lost its rank")
-                if p.by_value or r["lo"] == r["hi"]:
-                    result[key] = float(r["lo"])
+                if hit["lo"] == hit["hi"] or (hit["z"] == 1 and (p.by_value or p.hi == p.lo)):
+                    result[key] = float(hit["lo"])
                     continue
-                by_value = r["c"] <= collect_limit
-                pk = (p.column, r["lo"], r["hi"], p.below + seen, by_value)
-                nxt = next_probes.setdefault(pk, _Probe(p.column, r["lo"], r["hi"], p.below + seen, by_value))
+                by_value = hit["c"] <= collect_limit
+                pk = (p.column, hit["lo"], hit["hi"], base + seen, by_value)
+                nxt = next_probes.setdefault(pk, _Probe(p.column, hit["lo"], hit["hi"], base + seen, by_value))
                 nxt.ranks.append((key, rank))
         probes = next_probes
     raise RuntimeError("order statistics did not converge")
@@ -199,10 +226,10 @@ def approx_quantiles(
     """Quantiles from Spark's mergeable sketch (``percentile_approx``), one pass.
 
     Each answer is a value of the column whose rank is within
-    ``rel_error * n`` of the exact rank. Use it where a few extra exact passes
-    are too costly.
+    ``rel_error * n`` of the exact rank (the sketch runs at twice that
+    accuracy). Use it where the exact passes are too costly.
     """
-    accuracy = int(math.ceil(1.0 / rel_error))
+    accuracy = int(math.ceil(2.0 / rel_error))
     aggs = [
         F.percentile_approx(expr.cast("double"), probs, accuracy).alias(f"q{i}")
         for i, expr in enumerate(values.values())
