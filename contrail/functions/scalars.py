@@ -129,3 +129,27 @@ def wkt_line(lon1: Column, lat1: Column, lon2: Column, lat2: Column) -> Column:
         lon1.cast("string"), F.lit(" "), lat1.cast("string"), F.lit(", "),
         lon2.cast("string"), F.lit(" "), lat2.cast("string"), F.lit(")"),
     )
+
+
+def round_columns(df, digits: int = 2, cols: list[str] | None = None):
+    """Round numeric columns half to even at ``digits`` places, for display only."""
+    from pyspark.sql import types as T
+
+    names = cols or [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType, T.DecimalType))]
+    return df.withColumns({c: F.bround(F.col(c), digits) for c in names})
+
+
+def format_value(c: Column, style: str, digits: int = 2) -> Column:
+    """Display text of a number: ``currency`` ($1,234), ``thousands`` (1,234), ``fixed`` (1234.56),
+    ``percent`` (12.34%) or ``scientific`` (1.23e+04)."""
+    if style == "currency":
+        return F.concat(F.lit("$"), F.format_number(c, 0))
+    if style == "thousands":
+        return F.format_number(c, 0)
+    if style == "fixed":
+        return F.format_string(f"%.{digits}f", c)
+    if style == "percent":
+        return F.concat(F.format_string(f"%.{digits}f", c * F.lit(100.0)), F.lit("%"))
+    if style == "scientific":
+        return F.format_string(f"%.{digits}e", c)
+    raise ValueError(f"unknown style {style!r}")

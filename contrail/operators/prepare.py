@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from contrail.functions import scalars as S
 from contrail.operators.quantiles import approx_quantiles, exact_quantiles, summarize
 from contrail.schema import CATEGORY_COLUMNS, CLIPPED_MEASURES, MEASURES
-from contrail.session import BROADCAST_MAX_ROWS
+from contrail.session import BROADCAST_MAX_ROWS, for_passes
 
 # Dictionaries up to this size are applied as a literal map expression (no join).
 LITERAL_MAP_MAX = 256
@@ -204,6 +204,8 @@ def fit_label_codes(df: DataFrame, cols: list[str]) -> LabelCodes:
         for c, vals in by_col.items():
             codes.small[c] = {v: i for i, v in enumerate(sorted(vals))}
     large_cols = [c for c in cols if c not in small_cols]
+    if not large_cols:
+        distinct.unpersist()
     if large_cols:
         n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
         ranked = _rank_distinct(distinct.where(F.col("column_name").isin(large_cols)), n_parts).persist()
@@ -276,11 +278,13 @@ def fit_clean(raw: DataFrame, exact: bool = True, rel_error: float = 0.001) -> C
     the imputed, clipped measures. Plus the code dictionaries.
     """
     num = numeric_columns(raw)
-    medians = fit_medians(raw, num, exact, rel_error)
-    imputed = apply_fill(raw.select(*num), medians)
+    base = for_passes(raw.select(*num))
+    medians = fit_medians(base, num, exact, rel_error)
+    imputed = apply_fill(base, medians)
     fences = fit_fences(imputed, CLIPPED_MEASURES, 1.5, exact, rel_error)
     clipped = apply_clip(imputed, fences)
     scales = fit_scaler(clipped, MEASURES)
+    base.unpersist()
     codes = fit_label_codes(raw, CATEGORY_COLUMNS)
     return CleanFit(medians, fences, scales, codes)
 

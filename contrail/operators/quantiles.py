@@ -4,19 +4,19 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 task's memory, which does not survive a table of billions of rows. Here an
 order statistic is found by narrowing a value bracket instead:
 
-1. one aggregate gives each column's count, minimum, maximum and a sketch
-   grid of 1000 quantiles (``percentile_approx``, rank error at most n/10000);
-   the grid brackets every wanted rank between two nearby grid values;
-2. each further pass counts, per wanted rank, the values below the bracket,
-   above it, and inside it (per value when the bracket holds few enough
-   values, else per equal-width bucket), with map-side partial aggregation,
-   so a hot value costs nothing extra;
+1. one aggregate gives each column's count, minimum and maximum, plus sketch
+   values (``percentile_approx``, rank error at most n/10000) just below and
+   above each wanted probability, which bracket the exact rank;
+2. each further pass counts the values below each bracket with plain
+   aggregates, and groups only the rows inside a bracket (per value when it
+   holds few enough values, else per equal-width bucket), partially
+   aggregated map-side, so a hot value costs nothing extra;
 3. a bucket holding the wanted rank becomes the next bracket, until the rank
    falls on a single value.
 
-Up to a few tens of millions of values per column this takes two scans; a
-larger table adds a pass per factor of about a thousand. Each pass returns at
-most ``targets x buckets`` (or ``targets x collect_limit``) small rows to the
+Up to tens of millions of values per column this takes two scans; a larger
+table adds a pass per factor of about a thousand. Each pass returns at most
+``targets x buckets`` (or ``targets x collect_limit``) small rows to the
 Spark driver. All wanted ranks of all columns advance together.
 """
 
@@ -31,18 +31,18 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_LIMIT = 20_000
 MAX_PASSES = 200
-GRID = 1000
-GRID_ACCURACY = 10_000
+SKETCH_ACCURACY = 10_000
+SKETCH_MARGIN = 2.0 / SKETCH_ACCURACY
 
 
 @dataclass
 class ColumnSummary:
-    """Count of non-null values, minimum, maximum and a sketch grid of one column."""
+    """Count of non-null values, minimum, maximum and sketch points (prob, value) of one column."""
 
     n: int
     min: float | None
     max: float | None
-    grid: list[float] | None = None
+    sketch: list[tuple[float, float]] = field(default_factory=list)
 
 
 @dataclass
@@ -50,36 +50,63 @@ class _Probe:
     column: str
     lo: float
     hi: float
-    below: int  # values below ``lo`` (None: counted in the next pass)
+    below: int | None  # values below ``lo``; None: counted in the next pass
     by_value: bool
     ranks: list = field(default_factory=list)  # (key, rank)
 
 
-def summarize(df: DataFrame, values: dict[str, Column], grid: bool = True) -> dict[str, ColumnSummary]:
-    """Count, min, max (and the sketch grid) of each named expression, in one aggregate."""
-    probs = [i / GRID for i in range(GRID + 1)]
+def _sketch_probs(hints: list[float]) -> list[float]:
+    probs = set()
+    for p in hints:
+        probs.add(max(0.0, p - SKETCH_MARGIN))
+        probs.add(min(1.0, p + SKETCH_MARGIN))
+    return sorted(probs)
+
+
+def summarize(df: DataFrame, values: dict[str, Column], hints: dict[str, list[float]] | list[float] | None = None) -> dict[str, ColumnSummary]:
+    """Count, min and max of each named expression, in one aggregate.
+
+    ``hints`` (probabilities near the ranks that will be asked for) add
+    ``percentile_approx`` points just below and above each, whose rank error
+    (at most n / 10000) then brackets the exact order statistic tightly.
+    """
+    per_col = hints if isinstance(hints, dict) else {name: (hints or []) for name in values}
     aggs = []
-    for i, expr in enumerate(values.values()):
+    probs = {}
+    for i, (name, expr) in enumerate(values.items()):
         v = expr.cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
-        if grid:
-            aggs.append(F.percentile_approx(v, probs, GRID_ACCURACY).alias(f"g{i}"))
+        probs[name] = _sketch_probs(per_col.get(name, []))
+        if probs[name]:
+            aggs.append(F.percentile_approx(v, probs[name], SKETCH_ACCURACY).alias(f"g{i}"))
     row = df.agg(*aggs).first()
-    return {
-        name: ColumnSummary(int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], list(row[f"g{i}"]) if grid and row[f"g{i}"] else None)
-        for i, name in enumerate(values)
-    }
+    out = {}
+    for i, name in enumerate(values):
+        pts = []
+        if probs[name] and row[f"g{i}"] is not None:
+            pts = list(zip(probs[name], row[f"g{i}"]))
+        out[name] = ColumnSummary(int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], pts)
+    return out
 
 
 def _initial_bracket(s: ColumnSummary, rank: int, collect_limit: int) -> tuple[float, float, bool]:
-    """A value bracket holding ``rank`` by the sketch guarantee, and whether to count it per value."""
-    if s.grid is None or s.n <= collect_limit:
-        return s.min, s.max, s.n <= collect_limit
-    j = int(rank * GRID // s.n)
-    lo = s.grid[max(j - 1, 0)]
-    hi = s.grid[min(j + 2, GRID)]
-    expected = 3 * s.n / GRID + 2 * s.n / GRID_ACCURACY
-    return lo, hi, expected * 2 <= collect_limit
+    """A value bracket certain to hold ranks ``rank`` and ``rank + 1``, and whether to count it per value.
+
+    A sketch value at probability q has a rank within q n +- n / 10000, so a
+    point whose whole rank range lies below ``rank`` bounds it from below,
+    and one whose range lies above ``rank + 1`` bounds it from above.
+    """
+    n = s.n
+    err = n / SKETCH_ACCURACY
+    lo, hi = s.min, s.max
+    lo_rank, hi_rank = 0, n
+    for q, v in s.sketch:
+        if q * n + err < rank and v >= lo:
+            lo, lo_rank = v, q * n - err
+        if q * n - err > rank + 1 and v <= hi and q * n + err <= hi_rank:
+            hi, hi_rank = v, q * n + err
+    expected = hi_rank - lo_rank
+    return lo, hi, expected <= collect_limit
 
 
 def order_statistics(
@@ -95,7 +122,8 @@ def order_statistics(
     ``values`` names the expressions (nulls are ignored); each request
     ``(key, name, rank)`` asks for the value of 0-based ``rank`` among the
     non-null values of ``values[name]`` in ascending order. Returns
-    ``{key: value}``.
+    ``{key: value}``. Pass ``summaries`` from ``summarize`` with hints near
+    the wanted ranks to start from tight brackets.
     """
     if summaries is None:
         summaries = summarize(df, values)
@@ -109,6 +137,9 @@ def order_statistics(
             result[key] = float(s.min)
             continue
         lo, hi, by_value = _initial_bracket(s, rank, collect_limit)
+        if lo == hi:
+            result[key] = float(lo)
+            continue
         pk = (name, lo, hi, by_value)
         probes.setdefault(pk, _Probe(name, lo, hi, None, by_value)).ranks.append((key, rank))
 
@@ -117,24 +148,21 @@ def order_statistics(
         if not probes:
             return result
         plist = list(probes.values())
+        counts = [F.count_if(cols[p.column] < F.lit(p.lo)).alias(f"b{i}") for i, p in enumerate(plist) if p.below is None]
+        below = df.agg(*counts).first() if counts else None
         entries = []
         for i, p in enumerate(plist):
             v = cols[p.column]
-            if p.by_value or p.hi == p.lo:
-                inside_key = v
+            if p.by_value:
+                k = v
             else:
                 scaled = F.floor((v - F.lit(p.lo)) / F.lit(p.hi - p.lo) * F.lit(float(buckets)))
-                inside_key = F.least(scaled, F.lit(buckets - 1)).cast("double")
-            if p.below is None:
-                zone = F.when(v < F.lit(p.lo), 0).when(v > F.lit(p.hi), 2).when(v.isNotNull(), 1)
-            else:
-                zone = F.when((v >= F.lit(p.lo)) & (v <= F.lit(p.hi)), 1)
-            key = F.when(zone == 1, inside_key).otherwise(F.lit(0.0))
-            entries.append(F.struct(F.lit(i).alias("t"), zone.alias("z"), key.alias("k"), v.alias("v")))
+                k = F.least(scaled, F.lit(buckets - 1)).cast("double")
+            inside = (v >= F.lit(p.lo)) & (v <= F.lit(p.hi))
+            entries.append(F.struct(F.lit(i).alias("t"), F.when(inside, k).alias("k"), v.alias("v")))
         counted = (
-            df.select(F.inline(F.array(*entries)))
-            .where(F.col("z").isNotNull())
-            .groupBy("t", "z", "k")
+            df.select(F.inline(F.filter(F.array(*entries), lambda e: e["k"].isNotNull())))
+            .groupBy("t", "k")
             .agg(F.count(F.lit(1)).alias("c"), F.min("v").alias("lo"), F.max("v").alias("hi"))
             .collect()
         )
@@ -143,8 +171,8 @@ def order_statistics(
             groups.setdefault(r["t"], []).append(r)
         next_probes: dict[tuple, _Probe] = {}
         for i, p in enumerate(plist):
-            rows = sorted(groups.get(i, []), key=lambda r: (r["z"], r["k"]))
-            base = p.below or 0
+            base = p.below if p.below is not None else int(below[f"b{i}"])
+            rows = sorted(groups.get(i, []), key=lambda r: r["k"])
             for key, rank in p.ranks:
                 want = rank - base
                 seen = 0
@@ -154,9 +182,13 @@ def order_statistics(
                         hit = r
                         break
                     seen += r["c"]
-                if hit is None:
-                    raise RuntimeError("order statistic bracket lost its rank")
-                if hit["lo"] == hit["hi"] or (hit["z"] == 1 and (p.by_value or p.hi == p.lo)):
+                if hit is None or want < 0:
+                    # The sketch bracket missed (it should not); retry from the full range.
+                    s = summaries[p.column]
+                    pk = (p.column, s.min, s.max, 0, s.n <= collect_limit)
+                    next_probes.setdefault(pk, _Probe(p.column, s.min, s.max, 0, s.n <= collect_limit)).ranks.append((key, rank))
+                    continue
+                if p.by_value or hit["lo"] == hit["hi"]:
                     result[key] = float(hit["lo"])
                     continue
                 by_value = hit["c"] <= collect_limit
@@ -187,9 +219,9 @@ def exact_quantiles(
     ``probs`` is one list for every column or a per-column mapping. Returns
     ``{(name, prob): value}``; a column without values gives None.
     """
-    if summaries is None:
-        summaries = summarize(df, values)
     per_col = probs if isinstance(probs, dict) else {name: probs for name in values}
+    if summaries is None:
+        summaries = summarize(df, values, per_col)
     requests = []
     plan = {}
     for name, plist in per_col.items():

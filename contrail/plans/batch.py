@@ -21,6 +21,7 @@ from contrail.functions import scalars as S
 from contrail.operators.aggregate import group_stats, running_total_small
 from contrail.operators.prepare import prep_flights
 from contrail.session import broadcast_if_small
+from contrail.sources.sinks import save_table
 from contrail.sources.tables import city_roles, flight_log
 
 # The prepared batch table in DuckDB, shared by the reference statements below.
@@ -58,16 +59,16 @@ PREP_FLIGHTS_SQL = f"WITH {PREPARED_FLIGHTS_CTE} SELECT * FROM prep"
 
 def prep_flights_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batch preparation: drop flights without passengers, derive route, log delay,
-    load ratio, composite index, delay flag and the three format labels."""
-    return prepared(spark, data_dir)
+    load ratio, composite index, delay flag and the three format labels; saved as ``flights_prep``."""
+    return save_table(prepared(spark, data_dir), "flights_prep")
 
 
 INTERNATIONAL_FLIGHTS_SQL = f"WITH {PREPARED_FLIGHTS_CTE} SELECT * FROM prep WHERE rtrim(route_type) = 'International'"
 
 
 def international_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared flights whose route type is International (trailing blanks ignored)."""
-    return prepared(spark, data_dir).where(F.rtrim("route_type") == "International")
+    """Prepared flights whose route type is International (trailing blanks ignored); saved as ``intl_only``."""
+    return save_table(prepared(spark, data_dir).where(F.rtrim("route_type") == "International"), "intl_only")
 
 
 # ---------------------------------------------------------------- flagship
@@ -141,8 +142,8 @@ def aircraft_profile_of(prep: DataFrame) -> DataFrame:
 
 
 def aircraft_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fleet profile lookup of the batch report."""
-    return aircraft_profile_of(prepared(spark, data_dir))
+    """Fleet profile lookup of the batch report; saved as ``aircraft_profile``."""
+    return save_table(aircraft_profile_of(prepared(spark, data_dir)), "aircraft_profile")
 
 
 FLEET_REVENUE_DEVIATION_SQL = f"""
@@ -169,14 +170,14 @@ def fleet_revenue_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     prep = prepared(spark, data_dir)
     joined = prep.join(_profile_side(prep), S.sas_key(F.col("aircraft_type")) == F.col("_type_key"), "left")
-    return joined.select(
+    return save_table(joined.select(
         "flight_id",
         "route",
         "aircraft_type",
         "revenue_usd",
         F.col("_avg_revenue").alias("avg_revenue"),
         (F.col("revenue_usd") - F.col("_avg_revenue")).alias("rev_vs_fleet_avg"),
-    )
+    ), "flights_merged")
 
 
 FLEET_JOIN_SQL = f"""
@@ -191,7 +192,9 @@ def fleet_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner join of prepared flights with the fleet profile."""
     prep = prepared(spark, data_dir)
     joined = prep.join(_profile_side(prep), S.sas_key(F.col("aircraft_type")) == F.col("_type_key"), "inner")
-    return joined.select("flight_id", "route", "revenue_usd", F.col("_avg_revenue").alias("fleet_avg_revenue"))
+    return save_table(
+        joined.select("flight_id", "route", "revenue_usd", F.col("_avg_revenue").alias("fleet_avg_revenue")), "sql_join_demo"
+    )
 
 
 # ---------------------------------------------------------------- frequency tables and reports
@@ -287,7 +290,7 @@ GROUP BY rtrim(route_type), delay_category_label
 def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route type and delay-category label: flights, means, and revenue count, min, max."""
     prep = prepared(spark, data_dir).where(F.col("delay_category").isNotNull())
-    return group_stats(
+    return save_table(group_stats(
         prep,
         {"route_type": S.sas_key(F.col("route_type")), "delay_label": F.col("delay_category_label")},
         {
@@ -299,7 +302,7 @@ def route_delay_stats(spark: SparkSession, data_dir: str) -> DataFrame:
             "min_revenue": F.min("revenue_usd"),
             "max_revenue": F.max("revenue_usd"),
         },
-    )
+    ), "stats_by_route")
 
 
 CITY_ROLE_DEPARTURES_SQL = """
@@ -324,12 +327,12 @@ def city_role_departures(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("city").alias("_role_city"), S.sas_key(F.col("city")).alias("_role_key"), "role"
     )
     joined = per_city.join(roles, per_city["city"] == roles["_role_key"], "full")
-    return joined.select(
+    return save_table(joined.select(
         F.coalesce(F.col("city"), F.col("_role_city")).alias("city"),
         F.col("role"),
         F.coalesce(F.col("n"), F.lit(1)).cast("long").alias("departures"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("matched_flights"),
-    )
+    ), "city_role")
 
 
 REVENUE_BY_ROUTE_TYPE_SQL = """

@@ -91,6 +91,58 @@ def _clean_cte() -> str:
 CLEAN_CTE = _clean_cte()
 
 
+def _clean_flights_sql() -> str:
+    from contrail.schema import CATEGORY_COLUMNS, FLIGHT_COLUMNS
+
+    dict_parts = " UNION ALL ".join(
+        f"SELECT DISTINCT '{c}' AS column_name, coalesce({c}, 'nan') AS value FROM flight_log" for c in CATEGORY_COLUMNS
+    )
+    ranked = (
+        "SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value COLLATE \"binary\") - 1 "
+        f"AS INTEGER) AS code FROM ({dict_parts})"
+    )
+    enc = [
+        f"(SELECT code FROM codes d WHERE d.column_name = '{c}' AND d.value = coalesce(clean.{c}, 'nan')) AS {c}_enc"
+        for c in CATEGORY_COLUMNS
+    ]
+    scaled = [
+        f"CASE WHEN stddev_pop({c}) OVER () = 0 THEN 0.0 ELSE ({c} - avg({c}) OVER ()) / stddev_pop({c}) OVER () END AS {c}_scaled"
+        for c in MEASURES
+    ]
+    return (
+        f"WITH {CLEAN_CTE}, codes AS ({ranked}) SELECT {', '.join(FLIGHT_COLUMNS)}, "
+        + ", ".join(enc + scaled)
+        + ", is_delayed, route FROM clean"
+    )
+
+
+CLEAN_FLIGHTS_SQL = _clean_flights_sql()
+
+
+def _clean_fit_stats_sql() -> str:
+    parts = []
+    for i, c in enumerate(MEASURES):
+        if c in CLIPPED_MEASURES:
+            q = (
+                f"(SELECT q1_{c} FROM q) AS q1, (SELECT q3_{c} FROM q) AS q3, "
+                f"(SELECT q1_{c} - 1.5 * (q3_{c} - q1_{c}) FROM q) AS lower_fence, "
+                f"(SELECT q3_{c} + 1.5 * (q3_{c} - q1_{c}) FROM q) AS upper_fence"
+            )
+        else:
+            q = "CAST(NULL AS DOUBLE) AS q1, CAST(NULL AS DOUBLE) AS q3, CAST(NULL AS DOUBLE) AS lower_fence, CAST(NULL AS DOUBLE) AS upper_fence"
+        parts.append(
+            f"SELECT {i} AS pos, '{c}' AS variable, (SELECT m_{c} FROM med) AS median, {q}, "
+            f"avg(CAST({c} AS DOUBLE)) AS mean, stddev_pop(CAST({c} AS DOUBLE)) AS std_pop FROM clean"
+        )
+    return (
+        f"WITH {CLEAN_CTE} SELECT variable, median, q1, q3, lower_fence, upper_fence, mean, std_pop "
+        f"FROM ({' UNION ALL '.join(parts)}) ORDER BY pos"
+    )
+
+
+CLEAN_FIT_STATS_SQL = _clean_fit_stats_sql()
+
+
 # ---------------------------------------------------------------- preparation outputs
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,3 +68,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def for_passes(df: DataFrame) -> DataFrame:
+    """Ready ``df`` (already projected to the columns a fit needs) for several scans.
+
+    When it has fewer partitions than the session's parallelism (a small or
+    unsplittable file), it is spread round-robin so every core works; a large,
+    already split table is left as it is. Either way it is persisted
+    (memory, spilling to disk) for the passes; the caller unpersists it.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

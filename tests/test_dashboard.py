@@ -27,6 +27,8 @@ SQL_CASES = [
     ("correlation_matrix", Dsh.correlation_matrix, Dsh.CORRELATION_MATRIX_SQL, False),
     ("distinct_months", Dsh.distinct_months, Dsh.DISTINCT_MONTHS_SQL, True),
     ("label_dictionary", Dsh.label_dictionary, Dsh.LABEL_DICTIONARY_SQL, False),
+    ("clean_flights", Dsh.clean_flights, Dsh.CLEAN_FLIGHTS_SQL, False),
+    ("clean_fit_stats", Dsh.clean_fit_stats, Dsh.CLEAN_FIT_STATS_SQL, True),
     ("all_cities", Net.all_cities, Net.ALL_CITIES_SQL, False),
     ("known_cities", Net.known_cities, Net.KNOWN_CITIES_SQL, False),
     ("unmapped_cities", Net.unmapped_cities, Net.UNMAPPED_CITIES_SQL, True),

@@ -19,8 +19,10 @@ def test_refinement_paths_match_numpy(spark):
     sa, sb = np.sort(a), np.sort(b)
     ranks = [0, 1, 999, 12345, 13333, 13334, 20000, 39999]
     requests = [(("a", r), "a", r) for r in ranks] + [(("b", r), "b", r) for r in ranks]
+    hints = [r / 40000 for r in ranks]
     for limit in (50, 2000, 100000):
-        got = order_statistics(df, values, requests, summarize(df, values), buckets=64, collect_limit=limit)
-        for r in ranks:
-            assert got[("a", r)] == sa[r]
-            assert got[("b", r)] == sb[r]
+        for summaries in (summarize(df, values), summarize(df, values, hints)):
+            got = order_statistics(df, values, requests, summaries, buckets=64, collect_limit=limit)
+            for r in ranks:
+                assert got[("a", r)] == sa[r]
+                assert got[("b", r)] == sb[r]
