@@ -278,14 +278,14 @@ def fit_clean(raw: DataFrame, exact: bool = True, rel_error: float = 0.001) -> C
     the imputed, clipped measures. Plus the code dictionaries.
     """
     num = numeric_columns(raw)
-    base = for_passes(raw.select(*num))
+    base = for_passes(raw.select(*num, *CATEGORY_COLUMNS))
     medians = fit_medians(base, num, exact, rel_error)
     imputed = apply_fill(base, medians)
     fences = fit_fences(imputed, CLIPPED_MEASURES, 1.5, exact, rel_error)
     clipped = apply_clip(imputed, fences)
     scales = fit_scaler(clipped, MEASURES)
+    codes = fit_label_codes(base, CATEGORY_COLUMNS)
     base.unpersist()
-    codes = fit_label_codes(raw, CATEGORY_COLUMNS)
     return CleanFit(medians, fences, scales, codes)
 
 

@@ -5,7 +5,7 @@ task's memory, which does not survive a table of billions of rows. Here an
 order statistic is found by narrowing a value bracket instead:
 
 1. one aggregate gives each column's count, minimum and maximum, plus sketch
-   values (``percentile_approx``, rank error at most n/10000) just below and
+   values (``percentile_approx``, rank error at most n/1000) just below and
    above each wanted probability, which bracket the exact rank;
 2. each further pass counts the values below each bracket with plain
    aggregates, and groups only the rows inside a bracket (per value when it
@@ -14,7 +14,7 @@ order statistic is found by narrowing a value bracket instead:
 3. a bucket holding the wanted rank becomes the next bracket, until the rank
    falls on a single value.
 
-Up to tens of millions of values per column this takes two scans; a larger
+Up to a few million values per column this takes two scans; a larger
 table adds a pass per factor of about a thousand. Each pass returns at most
 ``targets x buckets`` (or ``targets x collect_limit``) small rows to the
 Spark driver. All wanted ranks of all columns advance together.
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 BUCKETS = 1024
 COLLECT_LIMIT = 20_000
 MAX_PASSES = 200
-SKETCH_ACCURACY = 10_000
+SKETCH_ACCURACY = 1_000
 SKETCH_MARGIN = 2.0 / SKETCH_ACCURACY
 
 
@@ -68,7 +68,7 @@ def summarize(df: DataFrame, values: dict[str, Column], hints: dict[str, list[fl
 
     ``hints`` (probabilities near the ranks that will be asked for) add
     ``percentile_approx`` points just below and above each, whose rank error
-    (at most n / 10000) then brackets the exact order statistic tightly.
+    (at most n / 1000) then brackets the exact order statistic tightly.
     """
     per_col = hints if isinstance(hints, dict) else {name: (hints or []) for name in values}
     aggs = []
@@ -92,7 +92,7 @@ def summarize(df: DataFrame, values: dict[str, Column], hints: dict[str, list[fl
 def _initial_bracket(s: ColumnSummary, rank: int, collect_limit: int) -> tuple[float, float, bool]:
     """A value bracket certain to hold ranks ``rank`` and ``rank + 1``, and whether to count it per value.
 
-    A sketch value at probability q has a rank within q n +- n / 10000, so a
+    A sketch value at probability q has a rank within q n +- n / 1000, so a
     point whose whole rank range lies below ``rank`` bounds it from below,
     and one whose range lies above ``rank + 1`` bounds it from above.
     """
