@@ -8,7 +8,6 @@ with trailing blanks ignored, as the batch reports do.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +15,7 @@ from contrail.functions.frames import small_frame
 from contrail.operators import logistic as L
 from contrail.operators.prepare import LabelCodes, dummy_encode as dummy_encode_frame
 from contrail.plans.batch import prepared
+from contrail.session import for_passes
 
 LABEL = "is_delayed"
 NUMERIC = ["flight_duration_minutes", "passengers"]
@@ -40,7 +40,7 @@ def _setup(spark: SparkSession, data_dir: str) -> dict:
     key = (id(spark), data_dir)
     if key in _CACHE:
         return _CACHE[key]
-    rows = model_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = for_passes(model_rows(spark, data_dir))
     n = rows.count()
     design = L.Design(LABEL, NUMERIC, CLASSES, L.class_levels(rows, CLASSES))
     out = {"rows": rows, "n": n, "design": design}

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +17,7 @@ from contrail.functions import scalars as S
 from contrail.operators.aggregate import group_stats, share_of_total
 from contrail.operators.prepare import CleanFit, apply_clean, clean_fit_frame, fit_clean
 from contrail.schema import CLIPPED_MEASURES, MEASURES
+from contrail.session import for_passes
 from contrail.sources.tables import raw_flights, table_path
 
 _CACHE: dict[tuple, tuple[CleanFit, DataFrame]] = {}
@@ -44,7 +44,7 @@ def clean_table(spark: SparkSession, data_dir: str, exact: bool = True, rel_erro
         return hit[1], hit[0]
     raw = raw_flights(spark, data_dir)
     fit = fit_clean(raw, exact, rel_error)
-    table = apply_clean(raw, fit).persist(StorageLevel.MEMORY_AND_DISK)
+    table = for_passes(apply_clean(raw, fit))
     _CACHE[key] = (fit, table)
     return table, fit
 
