@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import scalars as S
-from contrail.operators.quantiles import approx_quantiles, exact_quantiles, summarize
+from contrail.operators.quantiles import approx_quantiles, exact_quantiles
 from contrail.schema import CATEGORY_COLUMNS, CLIPPED_MEASURES, MEASURES
 from contrail.session import BROADCAST_MAX_ROWS, for_passes
 
