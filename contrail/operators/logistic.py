@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from contrail.functions import distributions as D
 
 MAX_LEVELS = 500
+# Up to this many input partitions, per-task sums are added on the Spark driver.
+DIRECT_PARTIALS = 64
 Z975 = 1.959963984540054
 
 
@@ -92,7 +94,15 @@ def _pass(df: DataFrame, design: Design, beta: np.ndarray):
         rows += [(i, j, float(info[i, j])) for i in range(p) for j in range(i, p)]
         yield pd.DataFrame(rows, columns=["i", "j", "v"])
 
-    got = df.mapInPandas(fn, "i int, j int, v double").groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
+    partials = df.mapInPandas(fn, "i int, j int, v double")
+    if df.rdd.getNumPartitions() <= DIRECT_PARTIALS:
+        # Few tasks: add their partial sums on the Spark driver, saving a shuffle stage per step.
+        acc: dict[tuple[int, int], float] = {}
+        for r in partials.collect():
+            acc[(r["i"], r["j"])] = acc.get((r["i"], r["j"]), 0.0) + r["v"]
+        got = [{"i": i, "j": j, "v": v} for (i, j), v in acc.items()]
+    else:
+        got = partials.groupBy("i", "j").agg(F.sum("v").alias("v")).collect()
     U = np.zeros(p)
     info = np.zeros((p, p))
     ll = 0.0
