@@ -116,6 +116,7 @@ def order_statistics(
     summaries: dict[str, ColumnSummary] | None = None,
     buckets: int = BUCKETS,
     collect_limit: int = COLLECT_LIMIT,
+    below_out: dict | None = None,
 ) -> dict[object, float]:
     """Exact order statistics.
 
@@ -123,7 +124,9 @@ def order_statistics(
     ``(key, name, rank)`` asks for the value of 0-based ``rank`` among the
     non-null values of ``values[name]`` in ascending order. Returns
     ``{key: value}``. Pass ``summaries`` from ``summarize`` with hints near
-    the wanted ranks to start from tight brackets.
+    the wanted ranks to start from tight brackets. When ``below_out`` is
+    given, it receives for each key the number of values strictly below the
+    answer, where the search established it.
     """
     if summaries is None:
         summaries = summarize(df, values)
@@ -135,6 +138,8 @@ def order_statistics(
             raise ValueError(f"rank {rank} outside 0..{s.n - 1} for {name}")
         if s.min == s.max:
             result[key] = float(s.min)
+            if below_out is not None:
+                below_out[key] = 0
             continue
         lo, hi, by_value = _initial_bracket(s, rank, collect_limit)
         if lo == hi:
@@ -190,6 +195,8 @@ def order_statistics(
                     continue
                 if p.by_value or hit["lo"] == hit["hi"]:
                     result[key] = float(hit["lo"])
+                    if below_out is not None:
+                        below_out[key] = base + seen
                     continue
                 by_value = hit["c"] <= collect_limit
                 pk = (p.column, hit["lo"], hit["hi"], base + seen, by_value)

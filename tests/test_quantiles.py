@@ -22,7 +22,11 @@ def test_refinement_paths_match_numpy(spark):
     hints = [r / 40000 for r in ranks]
     for limit in (50, 2000, 100000):
         for summaries in (summarize(df, values), summarize(df, values, hints)):
-            got = order_statistics(df, values, requests, summaries, buckets=64, collect_limit=limit)
+            below: dict = {}
+            got = order_statistics(df, values, requests, summaries, buckets=64, collect_limit=limit, below_out=below)
             for r in ranks:
                 assert got[("a", r)] == sa[r]
                 assert got[("b", r)] == sb[r]
+                for name, arr in (("a", sa), ("b", sb)):
+                    if (name, r) in below:
+                        assert below[(name, r)] == int(np.searchsorted(arr, arr[r], side="left"))
