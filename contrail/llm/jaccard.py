@@ -9,7 +9,8 @@ short sketch of fixed length rule out most, and the sets themselves decide.
 Equal sets are one class from the start. Within a segment's bucket, classes are
 first compared with one member only; pairs are looked at further only if their
 members are not connected by then. So a large group of near copies costs a few
-comparisons each, not one for every pair.
+comparisons each. Where it does not, sketches are compared tile by tile, and
+only pairs that may be similar leave the task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import components
 from contrail.llm.tables import append_by_text, slices, small, staged, texts
+from contrail.llm.tiles import tile_pairs
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHORT_SKETCH = 4
@@ -100,9 +102,32 @@ def _sketched(width: int, percent: int) -> Callable:
     return start
 
 
+def _may_be_similar(percent: int) -> Callable:
+    """Pairs of different components whose sizes and short sketches allow the similarity."""
+    def unpack(members: pa.StructArray) -> tuple[np.ndarray, ...]:
+        node, root, size, *bits = (members.field(i).to_numpy(zero_copy_only=False) for i in range(3 + SHORT_SKETCH))
+        return node, root, size, np.stack(bits, 1).view(np.uint64)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for i in range(batch.num_rows):
+                a = unpack(batch.column("mine")[i].values)
+                b = unpack(batch.column("theirs")[i].values) if batch.column("theirs")[i].is_valid else a
+                apart = sum(np.bitwise_count(a[3][:, None, k] ^ b[3][None, :, k]).astype(np.int64) for k in range(SHORT_SKETCH))
+                sizes = a[2][:, None], b[2][None, :]
+                near = (a[1][:, None] != b[1][None, :]) & ((100 + percent) * apart <= (100 - percent) * (sizes[0] + sizes[1])) & (100 * np.minimum(*sizes) >= percent * np.maximum(*sizes))
+                x, y = np.nonzero(near)
+                found.append((np.maximum(a[0][x], b[0][y]), np.minimum(a[0][x], b[0][y])))
+            if found:
+                yield pa.RecordBatch.from_pydict({"a": np.concatenate([f[0] for f in found]), "b": np.concatenate([f[1] for f in found])})
+
+    return run
+
+
 def _similar_pairs(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of classes that are similar enough; cheap bounds first."""
-    side = lambda x: small(facts.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}")), 80)
+    side = lambda x: facts.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
     apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SHORT_SKETCH)), F.lit(0))
     near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
     near = staged(near.select("a", "b", "n_a", "n_b"), "near-pairs")
@@ -113,7 +138,7 @@ def _similar_pairs(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent:
 
 def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The shingles of the classes in ``nodes``, computed anew from the text of one document each."""
-    wanted = staged(classes.join(small(nodes, 16), "node").select("node", "digest", F.col("smallest").alias("doc_id")), "wanted-sets")
+    wanted = staged(classes.join(nodes, "node").select("node", "digest", F.col("smallest").alias("doc_id")), "wanted-sets")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -123,7 +148,7 @@ def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int
     keys = small(wanted.select(F.col("doc_id").alias("wanted_id")).distinct(), 16)
     chosen = docs.select("doc_id", "text").join(keys, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     found = chosen.select("text").mapInArrow(run, "digest binary, shingles array<long>")
-    return staged(found.join(small(wanted.select("node", "digest"), 40), "digest").dropDuplicates(["node"]).select("node", "shingles"), "full-sets")
+    return staged(found.join(wanted.select("node", "digest"), "digest").dropDuplicates(["node"]).select("node", "shingles"), "full-sets")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -139,23 +164,23 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     rows = append_by_text(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text"), "n_shingles long, digest binary, sketch array<long>, keys array<long>", _sketched(width, percent), drop=("text",))
     rows = staged(rows.withColumn("row", F.monotonically_increasing_id()), "shingled")
     classes = staged(rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest")), "set-classes")
-    chosen = rows.join(small(classes.select(F.col("node").alias("row")), 16), "row", "left_semi")
+    chosen = rows.join(classes.select(F.col("node").alias("row")), "row", "left_semi")
     facts = staged(chosen.select(F.col("row").alias("node"), "n_shingles", "sketch"), "set-facts")
 
     keyed = chosen.select(F.col("row").alias("node"), F.explode("keys").alias("key"))
     shared = staged(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("other > pivot").select("key", "pivot"), "shared-segments")
-    members = staged(keyed.join(small(shared, 24), "key"), "segment-members")
+    members = staged(keyed.join(shared, "key"), "segment-members")
     pairs = staged(members.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), "first-pairs")
     sets = _full_sets(docs, classes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), width)
     links = staged(_similar_pairs(pairs, facts, sets, percent), "first-links")
 
-    # What a bucket's first comparison left apart is compared pair by pair.
+    # Members of a bucket that are still apart are compared with one another.
     joined = staged(components(links), "first-components")
-    placed = members.join(small(joined, 24), "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
+    placed = members.select("key", "node").join(joined, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     apart = staged(placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key"), "open-segments")
-    left = staged(placed.join(small(apart, 16), "key"), "open-members")
-    other = left.select("key", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    rest = left.withColumnRenamed("node", "a").join(other, "key").where("root < root_b").select("a", "b").distinct()
+    bits = [F.get("sketch", F.lit(i)).alias(f"bits_{i}") for i in range(SHORT_SKETCH)]
+    left = placed.join(apart, "key").join(facts, "node").select("key", "node", "root", "n_shingles", *bits)
+    rest = tile_pairs(left, "key").mapInArrow(_may_be_similar(percent), "a long, b long").distinct()
     more = staged(_similar_pairs(rest, facts, sets, percent), "more-links")
 
     roots = staged(components(links.union(more)), "components")
@@ -163,7 +188,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     least = staged(named.groupBy("root").agg(F.min("smallest").alias("component_id")), "component-names")
     named = staged(named.join(least, "root").select("digest", "component_id", "root"), "named-classes")
     some = F.col("n_shingles") > 0
-    out = rows.select("doc_id", "text_hash", "n_shingles", "digest", "row").join(small(named, 56), "digest", "left")
+    out = rows.select("doc_id", "text_hash", "n_shingles", "digest", "row").join(named, "digest", "left")
     return out.select("doc_id", "text_hash", "n_shingles", F.when(some, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), F.when(some, F.col("root")).otherwise(F.col("row")).alias("group"))
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import components, spanning_links
 from contrail.llm.tables import small, staged
+from contrail.llm.tiles import tile_pairs
 
 LEAST_COSINE = 0.93
 WINDOW = 32
@@ -100,47 +101,30 @@ def _neighbours(least_cosine: float, window: int):
     return run
 
 
-def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per tile, whose vectors arrive one after the other."""
-    rows = (r for b in batches for lo in range(0, b.num_rows, BLOCK) for r in b.slice(lo, BLOCK).to_pylist())
-    for (root, tile, tiles), group in groupby(rows, key=lambda r: (r["root"], r["tile"], r["tiles"])):
-        found = [(r["row"], r["unit"]) for r in group]
-        yield pa.RecordBatch.from_pydict({"root": [root], "tile": pa.array([tile], pa.int32()), "tiles": pa.array([tiles], pa.int32()), "ids": [[i for i, _ in found]], "units": [b"".join(u for _, u in found)]})
-
-
 def _tile_links(least_cosine: float):
     """Links of the vectors of two tiles with each other, or of one tile within itself."""
+    def unpack(tile: list[dict]) -> tuple[list[int], np.ndarray]:
+        return [r["row"] for r in tile], np.stack([np.frombuffer(r["unit"]) for r in tile])
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
-                a = np.frombuffer(r["units"]).reshape(len(r["ids"]), -1)
-                b = np.frombuffer(r["other_units"]).reshape(len(r["other_ids"]), -1)
+        for r in (r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
+            ids, a = unpack(r["mine"])
+            if r["theirs"] is None:
+                linked = a @ a.T >= least_cosine
+                np.fill_diagonal(linked, False)
+            else:
+                others, b = unpack(r["theirs"])
                 linked = a @ b.T >= least_cosine
-                same = r["tile"] == r["other"]
-                if same:
-                    np.fill_diagonal(linked, False)
-                yield pa.RecordBatch.from_pydict({"row": r["ids"], "n": linked.sum(1)})
-                if not same:
-                    yield pa.RecordBatch.from_pydict({"row": r["other_ids"], "n": linked.sum(0)})
+                yield pa.RecordBatch.from_pydict({"row": others, "n": linked.sum(0)})
+            yield pa.RecordBatch.from_pydict({"row": ids, "n": linked.sum(1)})
 
     return run
 
 
 def _count_links(vectors: DataFrame, places: DataFrame, least_cosine: float) -> DataFrame:
-    """row and n_links of all vectors in components (row, root).
-
-    A component of m vectors is dealt into about sqrt(m) / 4 tiles; every two
-    of its tiles meet once, and only counts leave the task.
-    """
-    sizes = staged(places.groupBy("root").agg(F.ceil(F.sqrt(F.count("*")) / 4).cast("int").alias("tiles")), "component-sizes")
-    placed = vectors.join(places.join(small(sizes, 16), "root"), "row").withColumn("tile", F.pmod(F.xxhash64("row"), "tiles").cast("int"))
-    dealt = placed.select("root", "tile", "tiles", "row", "unit").repartition("root", "tile").sortWithinPartitions("root", "tile")
-    tiles = staged(dealt.mapInArrow(_packed, "root long, tile int, tiles int, ids array<long>, units binary"), "vector-tiles")
-    others = tiles.select("root", F.col("tile").alias("other"), F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
-    alone = tiles.where("tiles = 1").select("root", "tile", "ids", "units", F.col("tile").alias("other"), F.col("ids").alias("other_ids"), F.col("units").alias("other_units"))
-    pairs = tiles.where("tiles > 1").select("root", "tile", "ids", "units", F.explode(F.sequence("tile", F.col("tiles") - 1)).alias("other")).join(others, ["root", "other"]).select(alone.columns)
-    counts = alone.union(pairs).mapInArrow(_tile_links(least_cosine), "row long, n long")
-    return staged(counts.groupBy("row").agg(F.sum("n").alias("n_links")), "vector-links")
+    """row and n_links of all vectors in components (row, root); only counts leave the tasks."""
+    pairs = tile_pairs(vectors.join(places, "row").select("root", "row", "unit"), "root")
+    return staged(pairs.mapInArrow(_tile_links(least_cosine), "row long, n long").groupBy("row").agg(F.sum("n").alias("n_links")), "vector-links")
 
 
 def link_vectors(vectors: DataFrame, least_cosine: float = LEAST_COSINE, window: int = WINDOW, recall: float = RECALL) -> DataFrame:
