@@ -12,6 +12,7 @@ import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from contrail.llm import ans
 from contrail.llm.tables import shared_folder, slices, small, staged, write_once
 
 BLOCK_TOKENS = 1 << 19
-CACHED_PIECES = 400_000
+CACHED_PIECES = 600_000
 PLAIN = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
 CODED = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, lanes int, words binary, states binary, offsets array<long>, ids_crc32 long"
 READ = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -47,6 +48,10 @@ class PieceEncoder:
         split = spec.get("pre_tokenizer") or {}
         self.cuts = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space") and not spec.get("normalizer")
         self.special = [t["content"].encode() for t in spec.get("added_tokens", [])]
+        # A byte-level vocabulary writes each byte as one character.
+        self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for token, i in self.tokenizer.get_vocab().items():
+            self.n_bytes[i] = len(token)
         self.forget()
 
     def forget(self) -> None:
@@ -69,7 +74,10 @@ class PieceEncoder:
             return np.concatenate([np.zeros(0, np.uint32), *found]), np.array([len(x) for x in found], np.int64)
         after = body[1:]
         word = ((after > 0x20) & (after < 0x7F)) | (after == 0xC3)  # no white space begins with these bytes
-        cuts = np.union1d(np.flatnonzero((body[:-1] == 0x20) & word), ends)
+        cut = np.zeros(len(body) + 1, bool)
+        cut[:-2] = (body[:-1] == 0x20) & word
+        cut[ends] = True
+        cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(raw)]).dictionary_encode()
         place = self.look_up(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         sizes = self.ends[place + 1] - self.ends[place]
@@ -81,18 +89,29 @@ class PieceEncoder:
         if len(self.known) > CACHED_PIECES:
             self.forget()
         new = [p for p in pieces if p not in self.known]
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-        found = self.whole([p.decode() for p in new])
-        self.ids = np.concatenate([self.ids, *found])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        # New pieces that begin with a space are encoded as one text; byte counts tell whose ids are whose.
+        inner = [p for p in new if p[:1] == b" " and p[1:2] > b" "]
+        ids = self.whole([b"".join(inner).decode()])[0]
+        ends = np.searchsorted(np.cumsum(self.n_bytes[ids]), np.cumsum([len(p) for p in inner], dtype=np.int64)) + 1
+        first = [p for p in new if not (p[:1] == b" " and p[1:2] > b" ")]
+        found = self.whole([p.decode() for p in first])
+        self.known.update(zip(inner + first, range(len(self.known), len(self.known) + len(new))))
+        self.ids = np.concatenate([self.ids, ids, *found])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + ends, self.ends[-1] + len(ids) + np.cumsum([len(x) for x in found], dtype=np.int64)])
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for all tasks of a Python worker, with the pieces that earlier tasks have met."""
+    return PieceEncoder(tokenizer_json)
+
+
 def _tokenized(tokenizer_json: str, end_id: int):
     """Tokenise a sorted shard into blocks of whole documents."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, block, first = PieceEncoder(tokenizer_json), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, block, first = _encoder(tokenizer_json), TaskContext.get().partitionId(), 0, 0
         docs, sizes, parts = [], [], []
 
         def flush() -> pa.RecordBatch:
