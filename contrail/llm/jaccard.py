@@ -125,17 +125,6 @@ def _may_be_similar(percent: int) -> Callable:
     return run
 
 
-def _similar_pairs(pairs: DataFrame, facts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes that are similar enough; cheap bounds first."""
-    side = lambda x: facts.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
-    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SHORT_SKETCH)), F.lit(0))
-    near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
-    near = staged(near.select("a", "b", "n_a", "n_b"), "near-pairs")
-    full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return near.join(full("a"), "a").join(full("b"), "b").withColumn("common", common).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
-
-
 def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """The shingles of the classes in ``nodes``, computed anew from the text of one document each."""
     wanted = staged(classes.join(nodes, "node").select("node", "digest", F.col("smallest").alias("doc_id")), "wanted-sets")
@@ -151,6 +140,19 @@ def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int
     return staged(found.join(wanted.select("node", "digest"), "digest").dropDuplicates(["node"]).select("node", "shingles"), "full-sets")
 
 
+def _similar_pairs(pairs: DataFrame, facts: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes that are similar enough; sets are read only for those that size and sketch allow."""
+    side = lambda x: facts.select(F.col("node").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+    apart = sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i)))) for i in range(SHORT_SKETCH)), F.lit(0))
+    near = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+    near = staged(near.select("a", "b", "n_a", "n_b"), "near-pairs")
+    sets = _full_sets(docs, classes, near.select(F.col("a").alias("node")).union(near.select("b")).distinct(), width)
+    full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
+    common = F.size(F.array_intersect("set_a", "set_b"))
+    similar = near.join(full("a"), "a").join(full("b"), "b").withColumn("common", common).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
+    return staged(similar.select("a", "b"), "similar-pairs")
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, text_hash, n_shingles, component_id and group for every row of ``docs`` (doc_id, text).
 
@@ -171,8 +173,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     shared = staged(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("other > pivot").select("key", "pivot"), "shared-segments")
     members = staged(keyed.join(shared, "key"), "segment-members")
     pairs = staged(members.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), "first-pairs")
-    sets = _full_sets(docs, classes, pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), width)
-    links = staged(_similar_pairs(pairs, facts, sets, percent), "first-links")
+    links = _similar_pairs(pairs, facts, docs, classes, width, percent)
 
     # Members of a bucket that are still apart are compared with one another.
     joined = staged(components(links), "first-components")
@@ -181,7 +182,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     bits = [F.get("sketch", F.lit(i)).alias(f"bits_{i}") for i in range(SHORT_SKETCH)]
     left = placed.join(apart, "key").join(facts, "node").select("key", "node", "root", "n_shingles", *bits)
     rest = tile_pairs(left, "key").mapInArrow(_may_be_similar(percent), "a long, b long").distinct()
-    more = staged(_similar_pairs(rest, facts, sets, percent), "more-links")
+    more = _similar_pairs(rest, facts, docs, classes, width, percent)
 
     roots = staged(components(links.union(more)), "components")
     named = classes.join(roots, "node", "left").select("digest", "smallest", F.coalesce("root", "node").alias("root"))
