@@ -1,10 +1,12 @@
 """Link texts whose sets of word shingles are similar, by parity sketches.
 
-Each shingle of a set flips one bit of a sketch. Two sketches differ in at most
-as many bits as the sets have shingles in only one of them. Similar sets of
-about the same size differ in d shingles at most, so of d + 1 sketch segments
-one at least is equal. Texts that share a segment are candidates; sizes and a
-short sketch of fixed length rule out most, and the sets themselves decide.
+The hashes of a set's shingles are XORed into a sketch of many segments, each
+shingle into one of them. Similar sets of about the same size differ in d
+shingles at most, so their sketches differ in d segments at most, and of d + 1
+segments one at least is equal. Texts that share a segment are candidates. A
+short sketch, in which each shingle flips one bit, differs in no more bits than
+the sets differ in shingles; with the sizes it rules out most candidates, and
+the sets themselves decide.
 
 Equal sets are one class from the start. Within a segment's bucket, classes are
 first compared with one member only; pairs are looked at further only if their
@@ -29,9 +31,9 @@ from contrail.llm.tables import append_by_text, slices, small, staged, texts
 from contrail.llm.tiles import tile_pairs
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
-SHORT_SKETCH = 4
-#: With so many segments, segments without a shingle can be left out: two sets at
-#: the similarity limit then share no other one with a probability below 1e-12.
+SHORT_SKETCH = 16
+#: With so many segments, empty ones, which unlike sets have in common, are left out:
+#: two sets at the similarity limit then share no other one with a probability below 1e-12.
 MANY_SEGMENTS = 64
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
@@ -76,11 +78,11 @@ class Bands:
         band, out = int(np.searchsorted(self.array, len(found), "right")) - 1, []
         for zone in (band, band + 1):
             n = self.segments(zone)
-            place = (found >> np.uint64(6)) % np.uint64(n) * np.uint64(64) + (found & np.uint64(63))
-            flips = np.bincount(place.astype(np.int64), minlength=n * 64)
-            bits = np.packbits((flips & 1).astype(np.uint8)).view(np.uint64)
+            place = (found % np.uint64(n)).astype(np.int64)
+            bits = np.zeros(n, np.uint64)
+            np.bitwise_xor.at(bits, place, _mixed(found))
             keys = _mixed(_mixed(bits + ODD[0]) ^ (np.arange(n, dtype=np.uint64) * ODD[2] + np.uint64(zone)))
-            out.append(keys[flips.reshape(n, 64).any(1)] if n >= MANY_SEGMENTS else keys)
+            out.append(keys[np.bincount(place, minlength=n) > 0] if n >= MANY_SEGMENTS else keys)
         return np.concatenate(out).view(np.int64)
 
 
