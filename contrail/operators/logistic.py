@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from contrail.functions import distributions as D
 
-MAX_LEVELS = 500
 # Up to this many input partitions, per-task sums are added on the Spark driver.
 DIRECT_PARTIALS = 64
 Z975 = 1.959963984540054
@@ -50,12 +49,9 @@ class Design:
 
 
 def class_levels(df: DataFrame, classes: list[str]) -> dict[str, list[str]]:
-    """Sorted distinct levels of each class column (first = reference); refuses unbounded ones."""
+    """Sorted distinct levels of each class column (first = reference)."""
     out = {}
     for c in classes:
-        n = df.select(c).distinct().count()
-        if n > MAX_LEVELS:
-            raise ValueError(f"{c} has {n} levels; more than {MAX_LEVELS} cannot be dummy-coded")
         out[c] = sorted(r[0] for r in df.select(c).distinct().collect())
     return out
 
@@ -217,8 +213,19 @@ PARAMETER_SCHEMA = (
 )
 
 
+def _least_needed(fit, design: Design, keep: str):
+    """(effect, Wald statistic, degrees of freedom, p-value) of the least significant effect but ``keep``, if any."""
+    tests = []
+    for effect in design.effects:
+        columns = [c for c in design.effect_columns(effect) if c in fit.active]
+        if columns and effect != keep:
+            stat, freedom = wald_test(fit, columns)
+            tests.append((effect, stat, freedom, D.chi2_sf(stat, freedom)))
+    return max(tests, key=lambda t: t[3], default=None)
+
+
 def stepwise(df: DataFrame, design: Design, n: int, slentry: float = 0.05, slstay: float = 0.05, max_steps: int = 50):
-    """Stepwise selection: enter the most significant effect by score test, remove by Wald test.
+    """Stepwise selection: enter the most significant effect by score test, then remove by Wald test until all others are significant.
 
     A class effect's dummies enter and leave together. Stops when no effect
     enters or leaves, or when the effect just removed would enter again.
@@ -244,19 +251,11 @@ def stepwise(df: DataFrame, design: Design, n: int, slentry: float = 0.05, slsta
         e, stat, dfree, p = best
         fit = fit_logit(df, design, sorted(fit.active + design.effect_columns(e)), n, fit.beta)
         log.append((step, "entered", e, dfree, stat, p, len([x for x in design.effects if set(design.effect_columns(x)) & set(fit.active)])))
-        worst = None
-        for e2 in design.effects:
-            cols = [c for c in design.effect_columns(e2) if c in fit.active]
-            if not cols or e2 == e:
-                continue
-            w, d2 = wald_test(fit, cols)
-            p2 = D.chi2_sf(w, d2)
-            if worst is None or p2 > worst[3]:
-                worst = (e2, w, d2, p2)
-        if worst is not None and worst[3] > slstay:
+        while worst := _least_needed(fit, design, keep=e):
             e2, w, d2, p2 = worst
-            keep = [c for c in fit.active if c not in design.effect_columns(e2)]
-            fit = fit_logit(df, design, keep, n, fit.beta)
+            if p2 <= slstay:
+                break
+            fit = fit_logit(df, design, [c for c in fit.active if c not in design.effect_columns(e2)], n, fit.beta)
             last_removed = e2
             log.append((step, "removed", e2, d2, w, p2, len([x for x in design.effects if set(design.effect_columns(x)) & set(fit.active)])))
     return fit, log

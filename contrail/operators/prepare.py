@@ -235,8 +235,8 @@ def apply_label_codes(df: DataFrame, codes: LabelCodes, suffix: str = "_enc") ->
 def dummy_encode(df: DataFrame, cols: list[str], codes: LabelCodes | None = None, prefix_sep: str = "_") -> tuple[DataFrame, list[str]]:
     """Reference coding: one 0/1 column per level except the first sorted level.
 
-    Levels come from the (small) code dictionary of each column; a null
-    value gets 0 in every dummy. Returns the frame and the new column names.
+    Levels come from the code dictionary of each column, or from the column
+    where its dictionary is too large to hold at once; a null value gets 0 in every dummy. Returns the frame and the new column names.
     """
     if codes is None:
         codes = fit_label_codes(df.select(*cols).na.drop(), cols)
@@ -244,7 +244,7 @@ def dummy_encode(df: DataFrame, cols: list[str], codes: LabelCodes | None = None
     names = []
     taken = {n.lower() for n in df.columns}
     for c in cols:
-        levels = sorted(codes.small.get(c, {}))
+        levels = sorted(codes.small[c] if c in codes.small else [r[0] for r in df.select(c).na.drop().distinct().collect()])
         levels = [lv for lv in levels if lv != MISSING_CATEGORY]
         for i, lv in enumerate(levels[1:], start=1):
             name = f"{c}{prefix_sep}{lv}"

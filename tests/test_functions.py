@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -47,3 +48,24 @@ def test_save_table_registers_and_writes(spark):
     save_table(df.where("x > 1"), "saved_numbers", path)
     assert spark.table("saved_numbers").count() == 1
     assert spark.read.parquet(path).count() == 1
+
+
+def test_tail_probabilities():
+    """Printed table values, and limits at very many degrees of freedom."""
+    from contrail.functions import distributions as D
+
+    assert abs(D.t_sf_two_sided(2.228139, 10) - 0.05) < 1e-6
+    assert abs(D.f_sf(3.325835, 5, 10) - 0.05) < 1e-6
+    assert abs(D.chi2_sf(18.307038, 10) - 0.05) < 1e-7 and abs(D.chi2_sf(3.940299, 10) - 0.95) < 1e-7
+    assert abs(D.chi2_sf(30.0, 2) / math.exp(-15) - 1) < 1e-12
+    assert abs(D.t_sf_two_sided(1.959963985, 1e12) - 0.05) < 5e-6
+    assert abs(D.f_sf(1.8307038, 10, 1e12) - 0.05) < 5e-6
+
+
+def test_normality_scores():
+    """A symmetric sample has no skewness score; a usual one is near its standardised value."""
+    from contrail.operators.regression import _kurtosis_score, _skew_score
+
+    assert _skew_score(0.0, 50) == 0
+    assert abs(_skew_score(0.01, 1_000_000) - 0.01 / math.sqrt(6e-6)) < 0.01
+    assert abs(_kurtosis_score(3.005, 1_000_000) - 0.005 / math.sqrt(24e-6)) < 0.01

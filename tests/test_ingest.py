@@ -108,3 +108,11 @@ def test_inferred_import_types(spark, mid_dir):
     assert types["Revenue_USD"] == "double"
     assert types["Delay_Category"] == "string"
     assert df.where(F.col("Delay_Category") == "None").count() > 0
+
+
+def test_long_quoted_field(spark):
+    """A quoted field of 100,000 characters, with commas and doubled quotes, is one field."""
+    from contrail.sources.csv_import import field_count
+
+    line = 'FL1,"' + 'storm, ""Anna"" ' * 6_000 + '",x'
+    assert spark.createDataFrame([(line,)], "line string").select(field_count(F.col("line"))).first()[0] == 3
