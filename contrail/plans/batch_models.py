@@ -16,6 +16,7 @@ from contrail.operators import logistic as L
 from contrail.operators.prepare import LabelCodes, dummy_encode as dummy_encode_frame
 from contrail.plans.batch import prepared
 from contrail.session import for_passes
+from contrail.sources.tables import table_version
 
 LABEL = "is_delayed"
 NUMERIC = ["flight_duration_minutes", "passengers"]
@@ -37,7 +38,7 @@ def model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _setup(spark: SparkSession, data_dir: str) -> dict:
-    key = (id(spark), data_dir)
+    key = (id(spark), data_dir, table_version(spark, data_dir, "flight_log"))
     if key in _CACHE:
         return _CACHE[key]
     rows = for_passes(model_rows(spark, data_dir))

@@ -8,8 +8,6 @@ persisted table instead of refitting for each.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,27 +16,18 @@ from contrail.operators.aggregate import group_stats, share_of_total
 from contrail.operators.prepare import CleanFit, apply_clean, clean_fit_frame, fit_clean
 from contrail.schema import CLIPPED_MEASURES, MEASURES
 from contrail.session import for_passes
-from contrail.sources.tables import raw_flights, table_path
+from contrail.sources.tables import raw_flights, table_version
 
 _CACHE: dict[tuple, tuple[CleanFit, DataFrame]] = {}
 
 
-def _stamp(data_dir: str) -> tuple:
-    path = table_path(data_dir, "flight_log")
-    try:
-        st = os.stat(path)
-        return (st.st_mtime_ns, st.st_size)
-    except OSError:
-        return (None, None)
-
-
 def clean_table(spark: SparkSession, data_dir: str, exact: bool = True, rel_error: float = 0.001) -> tuple[DataFrame, CleanFit]:
     """The dashboard table of ``data_dir`` and its fitted statistics.
 
     Fails early when the flight log is absent. The fit and the persisted
     table are reused for the same folder and file version within a session.
     """
-    key = (id(spark), os.path.abspath(data_dir), _stamp(data_dir), exact, rel_error)
+    key = (id(spark), data_dir, table_version(spark, data_dir, "flight_log"), exact, rel_error)
     hit = _CACHE.get(key)
     if hit is not None:
         return hit[1], hit[0]

@@ -62,6 +62,7 @@ CLUSTERING: dict[str, Query] = {
     "kmeans_sweep": clustering.kmeans_sweep,
     "kmeans_fit_stats": clustering.kmeans_fit_stats,
     "kmeans_clusters": clustering.kmeans_clusters,
+    "cluster_scatter": clustering.cluster_scatter,
     "cluster_profile": clustering.cluster_profile,
 }
 REGRESSION: dict[str, Query] = {
@@ -122,7 +123,7 @@ ROW_LEVEL_TABLES = {"flights_prep", "intl_only", "flights_merged", "sql_join_dem
 def run_tables(spark: SparkSession, data_dir: str, section: str, tables: dict[str, Query]) -> DataFrame:
     """All tables of a section as (section, table_name, row_json) rows."""
     parts = [
-        q(spark, data_dir).select(F.lit(section).alias("section"), F.lit(name).alias("table_name"), F.to_json(F.struct("*")).alias("row_json"))
+        q(spark, data_dir).select(F.lit(section).alias("section"), F.lit(name).alias("table_name"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row_json"))
         for name, q in tables.items()
     ]
     out = parts[0]

@@ -15,12 +15,26 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table; fails early with a clear message when it is absent."""
+def _present(data_dir: str, name: str) -> str:
     path = table_path(data_dir, name)
     if "://" not in path and not os.path.exists(path):
         raise FileNotFoundError(f"table {name!r} not found at {path}")
-    return spark.read.parquet(path)
+    return path
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one Parquet table; fails early with a clear message when it is absent."""
+    return spark.read.parquet(_present(data_dir, name))
+
+
+def table_version(spark: SparkSession, data_dir: str, name: str) -> tuple:
+    """A value that changes whenever the files of a table do.
+
+    It digests their paths, sizes and times as the file system lists them, so
+    it also works for stores that only Spark reaches. No content is read.
+    """
+    files = spark.read.format("binaryFile").load(_present(data_dir, name))
+    return tuple(files.agg(F.count("path"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def flight_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,3 +116,25 @@ def test_long_quoted_field(spark):
 
     line = 'FL1,"' + 'storm, ""Anna"" ' * 6_000 + '",x'
     assert spark.createDataFrame([(line,)], "line string").select(field_count(F.col("line"))).first()[0] == 3
+
+
+def test_import_stores_table_and_quarantine(spark, mid_dir, tmp_path):
+    I.run_import(spark, mid_dir, str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/flights")
+    assert stored.exceptAll(I.import_flight_csv(spark, mid_dir)).count() == 0
+    assert spark.read.parquet(f"{tmp_path}/quarantine").count() == I.import_flight_csv_quarantine(spark, mid_dir).count()
+
+
+def test_replaced_flight_log_gives_new_answers(spark, small_dir, tmp_path):
+    from contrail.plans import batch_models, dashboard
+
+    log = spark.read.parquet(f"{small_dir}/flight_log.parquet")
+    path = f"{tmp_path}/flight_log.parquet"
+
+    def answers():
+        return dashboard.clean_flights(spark, str(tmp_path)).count(), batch_models.dummy_encode(spark, str(tmp_path)).count()
+
+    log.write.parquet(path)
+    before = answers()
+    log.union(log).write.mode("overwrite").parquet(path)
+    assert answers() == tuple(2 * n for n in before)
