@@ -25,6 +25,8 @@ from contrail.llm.tables import shared_folder, slices, small, staged, write_once
 
 BLOCK_TOKENS = 1 << 19
 CACHED_PIECES = 600_000
+#: Text encoded at a time; each byte takes about 50 bytes of a task's memory meanwhile.
+ENCODED_BYTES = 2 << 20
 PLAIN = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
 CODED = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, lanes int, words binary, states binary, offsets array<long>, ids_crc32 long"
 READ = "doc_id long, start long, n_tokens long, ids_crc32 long"
@@ -82,7 +84,8 @@ class PieceEncoder:
         place = self.look_up(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
         sizes = self.ends[place + 1] - self.ends[place]
         last = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(last[-1]) + np.repeat(self.ends[place] - last[:-1], sizes)
+        at = np.repeat(self.ends[place] - last[:-1], sizes)
+        at += np.arange(last[-1])
         return self.ids[at], np.diff(last[np.searchsorted(cuts, ends)])
 
     def look_up(self, pieces: list[bytes]) -> np.ndarray:
@@ -118,7 +121,7 @@ def _tokenized(tokenizer_json: str, end_id: int):
             ids = np.concatenate(parts)
             return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()), "first": [first], "doc_ids": pa.array([docs], pa.list_(pa.int64())), "lengths": pa.array([sizes], pa.list_(pa.int32())), "ids": [ids.tobytes()]})
 
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", ENCODED_BYTES):
             ids, lengths = encoder(batch.column("text"))
             ends = np.cumsum(lengths)
             parts.append(np.insert(ids, ends, end_id).astype(np.uint32))
