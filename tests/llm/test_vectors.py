@@ -1,6 +1,8 @@
 """Near-duplicate vectors, against a comparison of all pairs."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from contrail.llm.vectors import link_vectors, linked_vectors
 
@@ -57,3 +59,22 @@ def test_dense_group_and_odd_vectors(spark):
     assert exact > 0.99 and sum(r[1] for r in got) >= 0.99 * sum(r[1] for r in want)
     assert all(g[1] <= w[1] for g, w in zip(got, want))
     assert link_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("mean_cosine", [0.4, 0.8])
+def test_isolated_pairs_in_a_dense_group(spark, mean_cosine):
+    rng, n, pairs = np.random.default_rng(3), 20_000, 1_000
+    centre = np.eye(64)[0]
+
+    def across(v):
+        """Random unit vectors at right angles to ``v``."""
+        x = rng.normal(size=v.shape)
+        x -= (x * v).sum(1, keepdims=True) * v
+        return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+    x = np.sqrt(mean_cosine) * centre + np.sqrt(1 - mean_cosine) * across(np.tile(centre, (n, 1)))
+    cosine = rng.uniform(0.931, 0.95, (pairs, 1))
+    x[pairs : 2 * pairs] = cosine * x[:pairs] + np.sqrt(1 - cosine**2) * across(x[:pairs])
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(n), "embedding": pa.array(list(x)), "label": np.ones(n, np.int64)}))
+    found = {r["vec_id"]: r["component_id"] for r in link_vectors(table).where("n_links > 0").collect()}
+    assert sum(i in found and found[i] == found.get(i + pairs) for i in range(pairs)) >= 0.99 * pairs
