@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -46,6 +46,15 @@ def write_once(df: DataFrame, path: str) -> None:
         conf.set(key, before)
 
 
+def file_order() -> list[Column]:
+    """Sort keys that give the rows of a table read from Parquet files the order in which Spark wrote them.
+
+    Part numbers have five digits or more, so longer file names come later.
+    """
+    name = F.col("_metadata.file_name")
+    return [F.length(name), name, F.col("_metadata.row_index")]
+
+
 def small(df: DataFrame, row_bytes: int) -> DataFrame:
     """Mark a staged ``df`` for broadcast if its rows prove to fit ``BROADCAST_BYTES``; else leave it to a shuffle join."""
     return F.broadcast(df) if df.count() * row_bytes <= BROADCAST_BYTES else df

@@ -11,13 +11,13 @@ from __future__ import annotations
 import json
 import os
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import ans
@@ -162,15 +162,16 @@ def _coded(freq):
     return run
 
 
-def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0) -> None:
-    """Tokenise ``docs`` (doc_id, text) in ascending doc_id order and write them to the new folder ``path``.
+def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int = 0, order: Sequence[Column] = ()) -> None:
+    """Tokenise ``docs`` (doc_id, text) in ascending ``order`` (default: by doc_id) and write them to the new folder ``path``.
 
     Each document ends with ``end_id``; a null text is an empty one, null ids
     come first, repeated rows are all written, and an empty table gives a
     folder without blocks. Other columns are left out.
     """
     spark = docs.sparkSession
-    ordered = docs.select("doc_id", "text").sort("doc_id", F.xxhash64("text"))
+    keys = {f"key_{i}": key for i, key in enumerate(order or (F.col("doc_id"), F.xxhash64("text")))}
+    ordered = docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items())).sort(*keys).select("doc_id", "text")
     plain = staged(ordered.mapInArrow(_tokenized(tokenizer_json, end_id), PLAIN), "token-ids")
     counts = plain.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per token of the vocabulary at most
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)

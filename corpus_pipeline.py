@@ -12,7 +12,7 @@ from contrail.llm.contamination import find_contamination
 from contrail.llm.jaccard import keep_one_of_each
 from contrail.llm.mixture import mix
 from contrail.llm.quality import quality_network, score_quality
-from contrail.llm.tables import shared_folder, staged
+from contrail.llm.tables import file_order, shared_folder, staged
 from contrail.llm.token_files import read_tokens, tokenizer_file, write_tokens
 
 
@@ -40,9 +40,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write the corpus as token files and return their document index."""
+    """Write the corpus, read from files, as token files in the order of its rows, and return their document index."""
     path = shared_folder(docs, "corpus-tokens")
-    write_tokens(docs, tokenizer_file(), path)
+    write_tokens(docs, tokenizer_file(), path, order=file_order())
     return read_tokens(spark, path)
 
 

@@ -22,6 +22,15 @@ def test_stages(spark, mid_dir):
     assert kept["tokens"].count() == kept["mixture"].count()
 
 
+def test_token_files_keep_the_training_order(spark, mid_dir):
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
+    mixed = corpus_pipeline.mix_sources(spark, docs, mid_dir)
+    tokens = corpus_pipeline.write_token_files(spark, staged(mixed, "test-mixed"), mid_dir)
+    want = [r["doc_id"] for r in mixed.select("doc_id").collect()]
+    assert want != sorted(want)
+    assert [r["doc_id"] for r in tokens.orderBy("start").collect()] == want
+
+
 def test_empty_table(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
