@@ -18,6 +18,14 @@ from pyspark.sql import functions as F
 BLOCK = 256
 CONTEXT_CHARS = 48
 ACCEPT = 0.5
+#: Characters of an international account number, without spaces, and the countries that use so many.
+ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "AO|CV|GW|LY|MZ|PT|ST", 26: "DZ|IR|IS|TR", 27: "BI|CF|CG|CM|DJ|FR|GA|GQ|GR|IT|KM|MC|MG|MR|SM|TD",
+    28: "AL|AZ|BF|BJ|BY|CI|CY|DO|EG|GT|HN|HU|LB|MA|ML|NE|NI|PL|SN|SV|TG", 29: "BR|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+ACCOUNT = "|".join(rf"(?:{countries})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{size - 4}}}" for size, countries in ACCOUNT_SIZES.items())
 
 
 def _digits(hit: Column) -> Column:
@@ -70,7 +78,7 @@ KINDS = (
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", ".", lambda hit: hit.rlike(r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|$)){4}$"), 0.6, "ip|address|host|server"),
     Kind("card", r"[0-9](?:[\x20-]?[0-9])++", "", lambda hit: F.when(F.length(_digits(hit)).between(14, 19), luhn(_digits(hit))).otherwise(False), 0.6, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+", _length(10, 15), 0.6, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])", "", mod97, 0.6, "iban|account|konto|cuenta|compte"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{ACCOUNT})(?![A-Za-z0-9])", "", mod97, 0.6, "iban|account|konto|cuenta|compte"),
     Kind("national_id", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "-", lambda hit: F.lit(True), 0.2, "ssn|social security|tax id"),
 )
 

@@ -51,6 +51,17 @@ def test_base_kinds_equal_a_plain_search(spark):
     assert sum(map(len, extra.values())) == 2
 
 
+def found_texts(spark, texts, kind):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [[r["text"][s["start"] : s["end"]] for s in r["spans"] if s["kind"] == kind] for r in find_personal_data(docs).orderBy("doc_id").collect()]
+
+
+def test_account_numbers_end_where_their_country_says(spark):
+    # Made-up sentences around the usual sample account numbers.
+    texts = ["IBAN DE89370400440532013000 BIC COBADEFFXXX", "IBAN DE89 3704 0044 0532 0130 00 12 May", "NO93 8601 1117 947 GB82 WEST 1234 5698 7654 32 OK", "DE893704004405320130001 DE89 3704 0044 0532 0130"]
+    assert found_texts(spark, texts, "iban") == [["DE89370400440532013000"], ["DE89 3704 0044 0532 0130 00"], ["NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"], []]
+
+
 def test_whole_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     want = sorted((r["doc_id"] is not None, r["doc_id"], hashlib.sha256(base_spans(r["text"]).encode()).hexdigest()) for r in docs)
