@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 BLOCK = 256
 CONTEXT_CHARS = 48
 ACCEPT = 0.5
+#: Words that say that the numbers after them are of another kind than those before.
+OTHER = r"(?i)\b(?:order|invoice|part|item|product|model|serial|sku|ticket|case|reference|ref|tracking|phone|tel|fax)s?\b"
 #: Characters of an international account number, without spaces, and the countries that use so many.
 ACCOUNT_SIZES = {
     15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV",
@@ -57,8 +59,8 @@ class Kind:
     """One kind of personal data.
 
     ``valid`` confirms a proposed text. A confirmed span scores ``score``, plus
-    0.4 when one of the ``context`` words stands shortly before it; spans of
-    at least ``ACCEPT`` are kept.
+    0.4 when one of the ``context`` words stands shortly before it, or before a
+    list of matches that it continues; spans of at least ``ACCEPT`` are kept.
     """
 
     name: str
@@ -83,38 +85,45 @@ KINDS = (
 )
 
 
-def _placed(gaps: Column, hits: Column) -> Column:
-    """Start, end, text and context of each hit, from the text pieces before them.
+def _placed(gaps: Column, hits: Column, words: str) -> Column:
+    """Start, end and text of each hit, from the text pieces before them, and whether one of ``words`` is near.
 
-    Positions are added up in blocks, so that a text with very many matches
-    does not copy its whole list of spans for each of them.
+    A word is near if it stands within ``CONTEXT_CHARS`` before the hit. In a
+    list, hits that follow each other within as many share the word before the
+    first, up to one of the ``OTHER`` words. Positions are added up in blocks,
+    so that a text with very many matches does not copy its whole list of spans
+    for each of them.
     """
-    kind = "array<struct<start:int,end:int,hit:string,before:string>>"
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+    none = F.array().cast("array<struct<start:int,end:int,hit:string,near:boolean>>")
+
+    def state_of(at: Column, near: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), near.alias("near"), spans.alias("spans"))
 
     def one(state: Column, i: Column) -> Column:
         gap, hit = F.get(gaps, i), F.get(hits, i)
         start = state["at"] + F.length(gap)
         end = start + F.length(hit)
-        span = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"), F.right(gap, F.lit(CONTEXT_CHARS)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+        before = F.right(gap, F.lit(CONTEXT_CHARS))
+        near = before.rlike(rf"(?i)\b(?:{words})") | (state["near"] & (F.length(gap) <= CONTEXT_CHARS) & ~before.rlike(OTHER))
+        span = F.struct(start.alias("start"), end.alias("end"), hit.alias("hit"), near.alias("near"))
+        return state_of(end, near, F.concat(state["spans"], F.array(span)))
 
     def block(state: Column, b: Column) -> Column:
         last = F.least(b + BLOCK, F.size(hits)) - 1
-        inner = F.aggregate(F.sequence(b, last), F.struct(state["at"].alias("at"), F.array().cast(kind).alias("spans")), one)
-        joined = F.transform(F.array(inner), lambda x: F.struct(x["at"].alias("at"), F.concat(state["spans"], x["spans"]).alias("spans")))
+        inner = F.aggregate(F.sequence(b, last), state_of(state["at"], state["near"], none), one)
+        joined = F.transform(F.array(inner), lambda x: state_of(x["at"], x["near"], F.concat(state["spans"], x["spans"])))
         return F.get(joined, F.lit(0))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1, F.lit(BLOCK)), empty, block)["spans"]
+    return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1, F.lit(BLOCK)), state_of(F.lit(0), F.lit(False), none), block)["spans"]
 
 
 def _accepted(kind: Kind, rank: int) -> Column:
     """The spans of one kind that pass its check and score high enough."""
     hits = F.col(f"hits_{kind.name}")
-    found = F.when(F.size(hits) > 0, _placed(F.col(f"gaps_{kind.name}"), hits))
+    found = F.when(F.size(hits) > 0, _placed(F.col(f"gaps_{kind.name}"), hits, kind.context))
 
     def scored(s: Column) -> Column:
-        near = F.when(s["before"].rlike(rf"(?i)\b(?:{kind.context})"), 0.4).otherwise(0.0)
+        near = F.when(s["near"], 0.4).otherwise(0.0)
         return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), s["end"].alias("end"), F.lit(kind.name).alias("kind"), (kind.score + near).alias("score"))
 
     kept = F.filter(F.transform(F.filter(found, lambda s: kind.valid(s["hit"])), scored), lambda s: s["score"] >= ACCEPT)

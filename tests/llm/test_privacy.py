@@ -62,6 +62,13 @@ def test_account_numbers_end_where_their_country_says(spark):
     assert found_texts(spark, texts, "iban") == [["DE89370400440532013000"], ["DE89 3704 0044 0532 0130 00"], ["NO93 8601 1117 947", "GB82 WEST 1234 5698 7654 32"], []]
 
 
+def test_context_reaches_all_ids_of_a_list(spark):
+    # Made-up numbers.
+    ids = [f"{100 + i}-45-6789" for i in range(500)]
+    texts = ["SSN: 123-45-6789, 219-09-1234", "SSN\nAda 123-45-6789\nBen 219-09-1234", "SSN\n" + "\n".join(ids), "order 123-45-6789, 219-09-1234", "SSN 123-45-6789" + " and so on" * 6 + " 219-09-1234"]
+    assert found_texts(spark, texts, "national_id") == [["123-45-6789", "219-09-1234"]] * 2 + [ids, [], ["123-45-6789"]]
+
+
 def test_whole_table(spark, odd_dir):
     docs = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     want = sorted((r["doc_id"] is not None, r["doc_id"], hashlib.sha256(base_spans(r["text"]).encode()).hexdigest()) for r in docs)
