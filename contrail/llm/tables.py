@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from contrail.session import checkpoint_dir
 
 BROADCAST_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
+#: Folders of the tables that this process has staged.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(df: DataFrame, name: str) -> str:
@@ -32,7 +35,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """
     path = shared_folder(df, name)
     write_once(df, path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    out = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[out] = path
+    return out
+
+
+def free(*tables: DataFrame) -> None:
+    """Delete tables that ``staged`` returned, once everything computed from them has been staged itself."""
+    for df in tables:
+        jvm, path = df.sparkSession._jvm, _FOLDERS.pop(df)
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
 
 
 def write_once(df: DataFrame, path: str) -> None:
