@@ -55,7 +55,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         # A single-machine session has no shared storage; its own scratch folder serves.
         configured = tempfile.mkdtemp(prefix="contrail-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
     spark.sparkContext.setCheckpointDir(configured)
     return configured
 
