@@ -26,8 +26,10 @@ from contrail.llm.merge_path import common_groups
 from contrail.llm.tables import free, slices, staged, texts
 from contrail.llm.token_files import tokenizer_file
 
-CACHED_WORDS = 300_000
-BLOCK_BYTES = 4 << 20
+CACHED_WORDS = 200_000
+BLOCK_BYTES = 2 << 20
+#: New words are encoded so many bytes at a time; the tokenizers slow down on longer texts.
+ENCODED_BYTES = 1 << 15
 LINKS_AT_ONCE = 1 << 22
 FACTS = ["n_a", "n_b", "n_groups", "n_links"]
 BLOCK = "doc_ids array<long>, " + ", ".join(f"{f} array<long>" for f in FACTS) + ", groups array<string>, words binary, text_ends binary, links binary, times binary, word_ends binary, pairs array<long>, in_docs array<long>"
@@ -124,12 +126,13 @@ class Aligner:
     def learn(self, words: list[bytes]) -> bool:
         """Encode words as one text and align them; false if the tokens do not make up these words."""
         text = b"".join(words)
-        ids = [np.array(t.encode(text), np.int64) for t in (self.a, self.b)]
+        ends = np.cumsum([len(w) for w in words])
+        starts = [0, *ends[np.flatnonzero(np.diff(ends // ENCODED_BYTES))], len(text)]
+        ids = [np.concatenate([np.array(t.encode(text[lo:hi]), np.int64) for lo, hi in zip(starts, starts[1:])]) for t in (self.a, self.b)]
         if any(b"".join(map(t.bytes.__getitem__, i.tolist())) != text for t, i in zip((self.a, self.b), ids)):
             return False
         a, b = ids
         ends_a, ends_b = np.cumsum(self.n_a[a]), np.cumsum(self.n_b[b])
-        ends = np.cumsum([len(w) for w in words])
         last_a, last_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         if (ends_a[last_a] != ends).any() or (ends_b[last_b] != ends).any():
             return False
@@ -190,6 +193,12 @@ def _aligner(tokenizer_json: str, model: bytes) -> Aligner:
     return Aligner(ByteLevel(tokenizer_json), Pieces(model))
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values, by sorting alone."""
+    values = np.sort(values)
+    return values[np.concatenate([[True], values[1:] != values[:-1]])[: len(values)]]
+
+
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.add.reduceat(values, starts, axis=0) if len(starts) else values[:0]
 
@@ -220,13 +229,14 @@ def _block(aligner: Aligner, ids: list, found: list[bytes], hashed: bool) -> dic
     text_ends = np.cumsum(n_words)
     n = aligner.ends[numbers + 1] - aligner.ends[numbers]
     at = np.repeat(aligner.ends[numbers] - np.cumsum(n) + n, n) + np.arange(n.sum())
-    pairs, links = np.unique(aligner.pairs[at], return_inverse=True)
+    pairs = _distinct(aligner.pairs[at])
+    links = np.searchsorted(pairs, aligner.pairs[at])
 
     # In how many texts is each pair? Each text's distinct words first, then their distinct pairs.
-    text, word = np.divmod(np.unique(np.repeat(np.arange(len(found)), n_words) * max(1, len(numbers)) + words), max(1, len(numbers)))
+    text, word = np.divmod(_distinct(np.repeat(np.arange(len(found)), n_words) * max(1, len(numbers)) + words), max(1, len(numbers)))
     m, firsts = n[word], np.cumsum(n) - n
     held = np.repeat(text, m) * max(1, len(pairs)) + links[np.repeat(firsts[word] - np.cumsum(m) + m, m) + np.arange(m.sum())]
-    in_docs = np.bincount(np.unique(held) % max(1, len(pairs)), minlength=len(pairs))
+    in_docs = np.bincount(_distinct(held) % max(1, len(pairs)), minlength=len(pairs))
     small = {"words": words, "text_ends": text_ends, "links": links, "times": aligner.times[at], "word_ends": np.cumsum(n)}
     return {"doc_ids": ids, "groups": groups, "pairs": pairs, "in_docs": in_docs} | dict(zip(FACTS, facts.T)) | {k: v.astype(np.int32).tobytes() for k, v in small.items()}
 
