@@ -270,6 +270,7 @@ def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sum the counts of links over words, and those of words over texts."""
+    _aligner.cache_clear()  # all texts are encoded by now, and blocks need the memory
     for batch in batches:
         for row in range(batch.num_rows):
             get = lambda c: batch.column(c)[row]
