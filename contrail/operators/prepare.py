@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from contrail.functions import scalars as S
 from contrail.operators.quantiles import approx_quantiles, exact_quantiles
 from contrail.schema import CATEGORY_COLUMNS, CLIPPED_MEASURES, MEASURES
-from contrail.session import BROADCAST_MAX_ROWS, for_passes
+from contrail.session import broadcast_if_small, for_passes
 
 # Dictionaries up to this size are applied as a literal map expression (no join).
 LITERAL_MAP_MAX = 256
@@ -226,9 +226,7 @@ def apply_label_codes(df: DataFrame, codes: LabelCodes, suffix: str = "_enc") ->
     out = df.withColumns(exprs) if exprs else df
     for c, table in codes.large.items():
         side = table.select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(c + suffix))
-        if side.count() <= BROADCAST_MAX_ROWS:
-            side = F.broadcast(side)
-        out = out.join(side, _code_key(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
+        out = out.join(broadcast_if_small(side), _code_key(c) == F.col(f"_v_{c}"), "left").drop(f"_v_{c}")
     return out
 
 

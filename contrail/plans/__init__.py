@@ -5,9 +5,9 @@ from __future__ import annotations
 
 def reset_caches() -> None:
     """Forget fitted preparations and models kept for reuse within the session, and unpersist them."""
-    from contrail.plans import batch_models, classification, clustering, dashboard
+    from contrail.plans import batch_models, classification, clustering, curated, dashboard
 
-    for cache in (dashboard._CACHE, classification._CACHE, clustering._CACHE, batch_models._CACHE):
+    for cache in (dashboard._CACHE, classification._CACHE, clustering._CACHE, batch_models._CACHE, curated._CACHE):
         for value in list(cache.values()):
             items = value if isinstance(value, tuple) else tuple(value.values()) if isinstance(value, dict) else (value,)
             for item in items:

@@ -8,8 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Largest row count a join side may have to be broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# Largest size that a join side may have, as text, to be broadcast to every executor.
+BROADCAST_MAX_BYTES = 32 << 20
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "contrail") -> SparkSession:
@@ -31,14 +31,16 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
     )
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after counting it.
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for a broadcast join only after measuring it.
 
-    The count proves the size bound at run time; a side above ``max_rows`` is
-    left to a shuffle join. Callers pass lookups or aggregates that are cheap
-    to evaluate twice (or are persisted).
+    The sum over its rows proves the size bound at run time (each value counts
+    16 bytes more than its text); a larger side is left to a shuffle join.
+    Callers pass lookups or aggregates that are cheap to evaluate twice (or
+    are persisted).
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    row_bytes = sum((F.coalesce(F.octet_length(F.col(f"`{c}`").cast("string")), F.lit(0)) + 16 for c in df.columns), F.lit(0))
+    return F.broadcast(df) if (df.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else df
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
