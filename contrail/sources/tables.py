@@ -65,3 +65,8 @@ def city_roles(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CSV export files, one row per text line: file_name, line_no, line."""
     return read_table(spark, data_dir, "flight_export_lines")
+
+
+def delivery_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Small CSV deliveries, one row per text line: file_name, delivered_at, line_no, line."""
+    return read_table(spark, data_dir, "flight_deliveries")
