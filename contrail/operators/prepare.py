@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.functions import scalars as S
-from contrail.operators.quantiles import approx_quantiles, exact_quantiles
+from contrail.operators.quantiles import approx_quantiles, exact_quantiles, median_filled_quantiles
 from contrail.schema import CATEGORY_COLUMNS, CLIPPED_MEASURES, MEASURES
 from contrail.session import broadcast_if_small, for_passes
 
@@ -71,6 +71,11 @@ def fit_fences(df: DataFrame, cols: list[str], k: float = 1.5, exact: bool = Tru
         q = exact_quantiles(df, values, [0.25, 0.75])
     else:
         q = approx_quantiles(df, values, [0.25, 0.75], rel_error)
+    return fences_of(q, cols, k)
+
+
+def fences_of(q: dict[tuple[str, float], float | None], cols: list[str], k: float = 1.5) -> dict[str, Fence]:
+    """Fences from the quartiles ``q``."""
     out = {}
     for c in cols:
         q1, q3 = q[(c, 0.25)], q[(c, 0.75)]
@@ -268,28 +273,41 @@ class CleanFit:
     codes: LabelCodes
 
 
-def fit_clean(raw: DataFrame, exact: bool = True, rel_error: float = 0.001) -> CleanFit:
-    """Fit dashboard preparation on ``raw`` (flight_date already parsed).
+def as_measured(raw: DataFrame) -> DataFrame:
+    """``raw`` with every measure as a double, so that a fractional median fits."""
+    return raw.withColumns({c: F.col(c).cast("double") for c in MEASURES if c in raw.columns})
+
 
-    Three dependent statistics passes: medians of every numeric column;
-    quartiles of the imputed clip columns; mean and population deviation of
-    the imputed, clipped measures. Plus the code dictionaries.
+def fit_clean(raw: DataFrame, exact: bool = True, rel_error: float = 0.001, columns: list[str] | None = None) -> CleanFit:
+    """Fit dashboard preparation on ``raw`` (flight_date already parsed), for all columns or those of the result that are named.
+
+    Medians, quartiles of the imputed clip columns, then mean and population
+    deviation of the imputed, clipped measures. Plus the code dictionaries.
+    Nothing is read for columns that are not asked for.
     """
-    num = numeric_columns(raw)
-    base = for_passes(raw.select(*num, *CATEGORY_COLUMNS))
-    medians = fit_medians(base, num, exact, rel_error)
-    imputed = apply_fill(base, medians)
-    fences = fit_fences(imputed, CLIPPED_MEASURES, 1.5, exact, rel_error)
-    clipped = apply_clip(imputed, fences)
-    scales = fit_scaler(clipped, MEASURES)
-    codes = fit_label_codes(base, CATEGORY_COLUMNS)
+    wanted = lambda c, suffix: columns is None or c + suffix in columns
+    scaled = [c for c in MEASURES if wanted(c, "_scaled")]
+    measures = [c for c in MEASURES if wanted(c, "") or c in scaled]
+    categories = [c for c in CATEGORY_COLUMNS if wanted(c, "_enc")]
+    clipped = [c for c in CLIPPED_MEASURES if c in measures]
+    if not measures and not categories:
+        return CleanFit({}, {}, {}, LabelCodes())
+    base = for_passes(as_measured(raw.select(*measures, *categories)))
+    if exact:
+        medians, quartiles = median_filled_quantiles(base, {c: F.col(c) for c in measures}, clipped, [0.25, 0.75])
+        fences = fences_of(quartiles, clipped)
+    else:
+        medians = fit_medians(base, measures, exact, rel_error)
+        fences = fit_fences(apply_fill(base, medians), clipped, 1.5, exact, rel_error)
+    scales = fit_scaler(apply_clip(apply_fill(base, medians), fences), scaled) if scaled else {}
+    codes = fit_label_codes(base, categories) if categories else LabelCodes()
     base.unpersist()
     return CleanFit(medians, fences, scales, codes)
 
 
-def apply_clean(raw: DataFrame, fit: CleanFit) -> DataFrame:
-    """Apply a fitted dashboard preparation: one projection, no shuffle."""
-    out = apply_fill(raw, fit.medians)
+def apply_clean(raw: DataFrame, fit: CleanFit, columns: list[str] | None = None) -> DataFrame:
+    """Apply a fitted dashboard preparation: one projection, no shuffle. ``columns`` are those to return (default: all)."""
+    out = apply_fill(as_measured(raw), fit.medians)
     out = apply_clip(out, fit.fences)
     out = apply_label_codes(out, fit.codes)
     out = apply_scaler(out, fit.scales)
@@ -301,7 +319,7 @@ def apply_clean(raw: DataFrame, fit: CleanFit) -> DataFrame:
     )
     enc = [c + "_enc" for c in CATEGORY_COLUMNS]
     scaled = [c + "_scaled" for c in MEASURES]
-    return out.select(*raw.columns, *enc, *scaled, "is_delayed", "route")
+    return out.select(*(columns or [*raw.columns, *enc, *scaled, "is_delayed", "route"]))
 
 
 def clean_flights(raw: DataFrame, exact: bool = True, rel_error: float = 0.001) -> tuple[DataFrame, CleanFit]:

@@ -259,6 +259,44 @@ def exact_quantiles(
     return out
 
 
+def median_filled_quantiles(
+    df: DataFrame, values: dict[str, Column], filled: list[str], probs: list[float]
+) -> tuple[dict[str, float | None], dict[tuple[str, float], float | None]]:
+    """The median of every column, and quantiles of the ``filled`` ones as they are once their nulls hold the median.
+
+    Filling puts copies of the median in the middle of the sorted column, so
+    a rank after filling is a rank before it, moved by the number of copies,
+    or the median itself. One search finds all ranks.
+    """
+    row = df.agg(F.count("*"), *[F.count(c) for c in values.values()]).first()
+    total, sizes = row[0], dict(zip(values, row[1:]))
+    middle = {c: interpolation_ranks(n, 0.5) for c, n in sizes.items() if n}
+    wanted: dict[str, set[int]] = {c: {lo, hi} for c, (lo, hi, _) in middle.items()}
+
+    def before(c: str, rank: int) -> int | None:
+        """The rank without the copies; None where they lie."""
+        start, copies = (sizes[c] + 1) // 2, total - sizes[c]
+        return rank if rank < start else rank - copies if rank >= start + copies else None
+
+    for c in set(filled) & set(middle):
+        for p in probs:
+            wanted[c] |= {r for r in map(lambda r: before(c, r), interpolation_ranks(total, p)[:2]) if r is not None}
+    some = {c: values[c] for c in wanted}
+    hints = {c: sorted({r / max(1, sizes[c] - 1) for r in ranks}) for c, ranks in wanted.items()}
+    requests = [((c, r), c, r) for c, ranks in wanted.items() for r in ranks]
+    found = order_statistics(df, some, requests, summarize(df, some, hints)) if requests else {}
+
+    between = lambda a, b, part: a if part == 0 else a + (b - a) * part
+    medians = {c: between(found[c, middle[c][0]], found[c, middle[c][1]], middle[c][2]) if c in middle else None for c in values}
+    out = {}
+    for c in filled:
+        at = lambda r: medians[c] if before(c, r) is None else found[c, before(c, r)]
+        for p in probs:
+            lo, hi, part = interpolation_ranks(total, p)
+            out[c, p] = between(at(lo), at(hi), part) if c in middle else None
+    return medians, out
+
+
 def approx_quantiles(
     df: DataFrame, values: dict[str, Column], probs: list[float], rel_error: float = 0.001
 ) -> dict[tuple[str, float], float | None]:

@@ -21,25 +21,29 @@ from contrail.sources.tables import raw_flights, table_version
 _CACHE: dict[tuple, tuple[CleanFit, DataFrame]] = {}
 
 
-def clean_table(spark: SparkSession, data_dir: str, exact: bool = True, rel_error: float = 0.001) -> tuple[DataFrame, CleanFit]:
-    """The dashboard table of ``data_dir`` and its fitted statistics.
+def clean_table(
+    spark: SparkSession, data_dir: str, exact: bool = True, rel_error: float = 0.001, columns: list[str] | None = None
+) -> tuple[DataFrame, CleanFit]:
+    """The dashboard table of ``data_dir``, or some of its columns, and its fitted statistics.
 
     Fails early when the flight log is absent. The fit and the persisted
-    table are reused for the same folder and file version within a session.
+    table are reused for the same folder and file version within a session,
+    also by queries that need fewer columns.
     """
-    key = (id(spark), data_dir, table_version(spark, data_dir, "flight_log"), exact, rel_error)
-    hit = _CACHE.get(key)
-    if hit is not None:
-        return hit[1], hit[0]
+    base = (id(spark), data_dir, table_version(spark, data_dir, "flight_log"), exact, rel_error)
+    for key, hit in _CACHE.items():
+        if key[:-1] == base and (key[-1] is None or columns is not None and set(columns) <= key[-1]):
+            return hit[1], hit[0]
     raw = raw_flights(spark, data_dir)
-    fit = fit_clean(raw, exact, rel_error)
-    table = for_passes(apply_clean(raw, fit))
-    _CACHE[key] = (fit, table)
+    fit = fit_clean(raw, exact, rel_error, columns)
+    table = for_passes(apply_clean(raw, fit, columns))
+    _CACHE[base + (None if columns is None else frozenset(columns),)] = (fit, table)
     return table, fit
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_table(spark, data_dir)[0]
+def clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The dashboard table, or some of its columns."""
+    return clean_table(spark, data_dir, columns=list(columns) or None)[0]
 
 
 # DuckDB statement of the dashboard table (for the reference statements below).
@@ -47,10 +51,7 @@ def _clean_cte() -> str:
     meds = ", ".join(f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS m_{c}" for c in MEASURES)
     fill = []
     for c in MEASURES:
-        if c in ("flight_duration_minutes", "passengers", "seat_capacity"):
-            fill.append(f"coalesce({c}, CAST(trunc((SELECT m_{c} FROM med)) AS BIGINT)) AS {c}")
-        else:
-            fill.append(f"coalesce({c}, (SELECT m_{c} FROM med)) AS {c}")
+        fill.append(f"coalesce(CAST({c} AS DOUBLE), (SELECT m_{c} FROM med)) AS {c}")
     others = [
         "flight_id", "departure_city", "arrival_city", "route_type", "aircraft_type", "delay_category",
         "on_time_status", "weather_condition", "day_of_week", "month", "batch_id", "ingested_at",
@@ -184,7 +185,7 @@ FROM clean
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures: flights, total revenue, total passengers, mean rating, mean delay."""
-    return clean(spark, data_dir).agg(
+    return clean(spark, data_dir, "flight_id", "revenue_usd", "passengers", "customer_rating", "delay_minutes").agg(
         F.count("flight_id").alias("flights"),
         F.sum("revenue_usd").alias("total_revenue"),
         F.sum("passengers").cast("double").alias("total_passengers"),
@@ -204,7 +205,7 @@ ORDER BY flights DESC, on_time_status
 def status_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights per on-time status and each status's share, largest first."""
     grouped = group_stats(
-        clean(spark, data_dir), {"on_time_status": F.col("on_time_status")}, {"flights": F.count(F.lit(1))}
+        clean(spark, data_dir, "on_time_status"), {"on_time_status": F.col("on_time_status")}, {"flights": F.count(F.lit(1))}
     )
     return share_of_total(grouped, "flights").orderBy(F.col("flights").desc(), "on_time_status")
 
@@ -220,7 +221,7 @@ FROM m WHERE month_number IS NOT NULL GROUP BY month, month_number ORDER BY mont
 
 def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue per full month name in calendar order (years pooled)."""
-    df = clean(spark, data_dir).withColumn("month_number", S.month_number(F.col("month")))
+    df = clean(spark, data_dir, "month", "revenue_usd").withColumn("month_number", S.month_number(F.col("month")))
     out = group_stats(
         df.where(F.col("month_number").isNotNull()),
         {"month": F.col("month"), "month_number": F.col("month_number")},
@@ -238,7 +239,7 @@ SELECT aircraft_type, sum(revenue_usd) AS total_revenue FROM clean WHERE aircraf
 def revenue_by_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total revenue per aircraft type."""
     return group_stats(
-        clean(spark, data_dir), {"aircraft_type": F.col("aircraft_type")}, {"total_revenue": F.sum("revenue_usd")}
+        clean(spark, data_dir, "aircraft_type", "revenue_usd"), {"aircraft_type": F.col("aircraft_type")}, {"total_revenue": F.sum("revenue_usd")}
     )
 
 
@@ -257,7 +258,7 @@ GROUP BY route_type, month, month_number ORDER BY route_type, month_number, mont
 
 def route_type_month_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per route type and month: revenue, mean passengers, flights, mean rating."""
-    df = clean(spark, data_dir).withColumn("month_number", S.month_number(F.col("month")))
+    df = clean(spark, data_dir, "route_type", "month", "revenue_usd", "passengers", "flight_id", "customer_rating").withColumn("month_number", S.month_number(F.col("month")))
     out = group_stats(
         df.where(F.col("month_number").isNotNull()),
         {"route_type": F.col("route_type"), "month": F.col("month"), "_mn": F.col("month_number")},
@@ -282,7 +283,7 @@ FROM clean WHERE aircraft_type IS NOT NULL GROUP BY aircraft_type
 def aircraft_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per aircraft type: flights, total and mean revenue, mean passengers, delay and rating."""
     return group_stats(
-        clean(spark, data_dir),
+        clean(spark, data_dir, "aircraft_type", "flight_id", "revenue_usd", "passengers", "delay_minutes", "customer_rating"),
         {"aircraft_type": F.col("aircraft_type")},
         {
             "flights": F.count("flight_id"),
@@ -306,7 +307,7 @@ FROM clean WHERE delay_category IS NOT NULL GROUP BY delay_category
 def delay_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delay category ('None' is a category): flights, mean delay, revenue and rating."""
     return group_stats(
-        clean(spark, data_dir),
+        clean(spark, data_dir, "delay_category", "flight_id", "delay_minutes", "revenue_usd", "customer_rating"),
         {"delay_category": F.col("delay_category")},
         {
             "flights": F.count("flight_id"),
@@ -328,7 +329,7 @@ ORDER BY flights DESC, delay_category
 def delay_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delay category's share of flights (the pie chart's numbers)."""
     grouped = group_stats(
-        clean(spark, data_dir), {"delay_category": F.col("delay_category")}, {"flights": F.count("flight_id")}
+        clean(spark, data_dir, "delay_category", "flight_id"), {"delay_category": F.col("delay_category")}, {"flights": F.count("flight_id")}
     )
     return share_of_total(grouped, "flights").orderBy(F.col("flights").desc(), "delay_category")
 
@@ -356,7 +357,7 @@ def weather_delay_rate_of(df: DataFrame) -> DataFrame:
 
 def weather_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay rate by weather over the dashboard table."""
-    return weather_delay_rate_of(clean(spark, data_dir))
+    return weather_delay_rate_of(clean(spark, data_dir, "weather_condition", "flight_id", "delay_minutes", "on_time_status"))
 
 
 TOP_ROUTES_BY_REVENUE_SQL = f"""
@@ -368,7 +369,7 @@ GROUP BY route ORDER BY total_revenue DESC, route LIMIT 10
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` routes with the highest total revenue, ties by route (a top-k, not a full sort)."""
-    grouped = group_stats(clean(spark, data_dir), {"route": F.col("route")}, {"total_revenue": F.sum("revenue_usd")})
+    grouped = group_stats(clean(spark, data_dir, "route", "revenue_usd"), {"route": F.col("route")}, {"total_revenue": F.sum("revenue_usd")})
     return grouped.orderBy(F.col("total_revenue").desc(), "route").limit(k)
 
 
@@ -406,7 +407,7 @@ def correlation_matrix_of(df: DataFrame, cols: list[str]) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlations of the ten prepared measures (45 pairs)."""
-    return correlation_matrix_of(clean(spark, data_dir), MEASURES)
+    return correlation_matrix_of(clean(spark, data_dir, *MEASURES), MEASURES)
 
 
 DISTINCT_MONTHS_SQL = f"""
@@ -420,7 +421,7 @@ ORDER BY month_number NULLS LAST, month
 
 def distinct_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct month texts in calendar order, as the month selector offers them."""
-    months = clean(spark, data_dir).where(F.col("month").isNotNull()).select("month").distinct()
+    months = clean(spark, data_dir, "month").where(F.col("month").isNotNull()).select("month").distinct()
     return months.withColumn("month_number", S.month_number(F.col("month"))).orderBy(
         F.col("month_number").asc_nulls_last(), "month"
     )

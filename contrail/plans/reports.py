@@ -134,6 +134,7 @@ def run_tables(spark: SparkSession, data_dir: str, section: str, tables: dict[st
 
 def overview_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPIs, status shares, monthly revenue and revenue per aircraft."""
+    dashboard.clean_table(spark, data_dir)  # one preparation for all tables
     return run_tables(spark, data_dir, "overview", OVERVIEW)
 
 
@@ -144,6 +145,7 @@ def data_quality_section(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def analysis_section(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route type by month, aircraft statistics, top routes, delay categories, weather and correlations."""
+    dashboard.clean_table(spark, data_dir)  # one preparation for all tables
     return run_tables(spark, data_dir, "analysis", ANALYSIS)
 
 
@@ -190,6 +192,7 @@ def _stage(spark: SparkSession, data_dir: str, na_tokens: list[str] | None, look
 def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole dashboard from the CSV exports: import, prepare, then every section's tables."""
     stage = _stage(spark, data_dir, None, "city_coords")
+    dashboard.clean_table(spark, stage)  # one preparation for all sections
     parts = [run_tables(spark, stage, name, tables) for name, tables in DASHBOARD_SECTIONS.items()]
     out = parts[0]
     for p in parts[1:]:

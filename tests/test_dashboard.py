@@ -119,3 +119,40 @@ def test_order_statistics_match_numpy(spark):
     got = exact_quantiles(df, {"x": F.col("x")}, probs)
     for p in probs:
         assert math.isclose(got[("x", p)], float(np.quantile(vals, p)), rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_fractional_median_fills_whole_numbers(spark):
+    """Made-up flights: half of the passenger counts are missing, the others have a median of 2.5."""
+    from contrail.operators.prepare import clean_flights
+    from contrail.schema import flight_log_schema
+
+    names = flight_log_schema().fieldNames()
+    counts = [1, 2, 3, 100, None, None, None, None]
+    raw = spark.createDataFrame([[n if c == "passengers" else "F" if c == "flight_id" else None for c in names] for n in counts], flight_log_schema())
+    table, fit = clean_flights(raw)
+    assert dict(table.dtypes)["passengers"] == "double"
+    assert sorted(r[0] for r in table.select("passengers").collect()) == [1, 2, 2.5, 2.5, 2.5, 2.5, 3, 100]
+    assert fit.medians["seat_capacity"] is None
+
+
+@pytest.mark.parametrize("missing", [0, 1, 4, 7, 40])
+def test_quartiles_after_filling(spark, missing):
+    from contrail.operators.quantiles import median_filled_quantiles
+
+    rng = np.random.default_rng(missing)
+    values = rng.integers(0, 30, 21 + missing % 2).astype(float).tolist() + [None] * missing
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    medians, got = median_filled_quantiles(df, {"x": F.col("x")}, ["x"], [0.25, 0.75])
+    known = [v for v in values if v is not None]
+    assert medians["x"] == np.median(known)
+    filled = [np.median(known) if v is None else v for v in values]
+    assert [got["x", p] for p in (0.25, 0.75)] == pytest.approx(np.quantile(filled, [0.25, 0.75]))
+
+
+def test_small_reports_fit_their_own_columns(spark, odd_dir):
+    from contrail.plans import reset_caches
+
+    reset_caches()
+    Dsh.kpi_summary(spark, odd_dir)
+    (fit, table), = Dsh._CACHE.values()
+    assert set(fit.medians) == {"revenue_usd", "passengers", "customer_rating", "delay_minutes"} and not fit.codes.small and len(table.columns) == 5
