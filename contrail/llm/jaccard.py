@@ -2,9 +2,10 @@
 
 The hashes of a set's shingles are XORed into a sketch of many segments, each
 shingle into one of them. Similar sets of about the same size differ in d
-shingles at most, so their sketches differ in d segments at most, and of d + 1
-segments one at least is equal. Texts that share a segment are candidates. A
-short sketch, in which each shingle flips one bit, differs in no more bits than
+shingles at most, so their sketches differ in d segments at most, and of d + 2
+segments two at least are equal. Texts that share a segment with shingles are
+candidates. Unlike texts share empty segments by chance, so these count only in
+pairs. A short sketch, in which each shingle flips one bit, differs in no more bits than
 the sets differ in shingles; with the sizes it rules out most candidates, and
 the sets themselves decide.
 
@@ -27,14 +28,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import components
-from contrail.llm.tables import append_by_text, slices, small, staged, texts
+from contrail.llm.tables import append_by_text, free, slices, small, staged, temporary, texts
 from contrail.llm.tiles import tile_pairs
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHORT_SKETCH = 16
-#: With so many segments, empty ones, which unlike sets have in common, are left out:
-#: two sets at the similarity limit then share no other one with a probability below 1e-12.
-MANY_SEGMENTS = 64
+#: With so many segments, empty ones are left out: that two sets at the similarity limit
+#: share no other one then has a probability below 1e-100.
+MANY_SEGMENTS = 1024
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -67,9 +68,9 @@ class Bands:
         self.array = np.array(self.starts)
 
     def segments(self, zone: int) -> int:
-        """One more than the shingles in which two similar sets of bands ``zone`` - 1 and ``zone`` can differ."""
+        """Two more than the shingles in which two similar sets of bands ``zone`` - 1 and ``zone`` can differ."""
         largest = self.starts[zone + 1] - 1
-        return (100 - self.percent) * 2 * largest // (100 + self.percent) + 1
+        return (100 - self.percent) * 2 * largest // (100 + self.percent) + 2
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         """Hashed (zone, segment, bits) of a set, for both zones that its band takes part in."""
@@ -82,7 +83,12 @@ class Bands:
             bits = np.zeros(n, np.uint64)
             np.bitwise_xor.at(bits, place, _mixed(found))
             keys = _mixed(_mixed(bits + ODD[0]) ^ (np.arange(n, dtype=np.uint64) * ODD[2] + np.uint64(zone)))
-            out.append(keys[np.bincount(place, minlength=n) > 0] if n >= MANY_SEGMENTS else keys)
+            full = np.bincount(place, minlength=n) > 0
+            out.append(keys[full])
+            if n < MANY_SEGMENTS:
+                empty = keys[~full]
+                a, b = np.triu_indices(len(empty), 1)
+                out.append(_mixed(empty[a] * ODD[0] + empty[b]))
         return np.concatenate(out).view(np.int64)
 
 
@@ -139,7 +145,9 @@ def _full_sets(docs: DataFrame, classes: DataFrame, nodes: DataFrame, width: int
     keys = small(wanted.select(F.col("doc_id").alias("wanted_id")).distinct(), 16)
     chosen = docs.select("doc_id", "text").join(keys, F.col("doc_id").eqNullSafe(F.col("wanted_id")), "left_semi")
     found = chosen.select("text").mapInArrow(run, "digest binary, shingles array<long>")
-    return staged(found.join(wanted.select("node", "digest"), "digest").dropDuplicates(["node"]).select("node", "shingles"), "full-sets")
+    sets = staged(found.join(wanted.select("node", "digest"), "digest").dropDuplicates(["node"]).select("node", "shingles"), "full-sets")
+    free(wanted)
+    return sets
 
 
 def _similar_pairs(pairs: DataFrame, facts: DataFrame, docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
@@ -152,7 +160,9 @@ def _similar_pairs(pairs: DataFrame, facts: DataFrame, docs: DataFrame, classes:
     full = lambda x: sets.select(F.col("node").alias(x), F.col("shingles").alias(f"set_{x}"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     similar = near.join(full("a"), "a").join(full("b"), "b").withColumn("common", common).where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common")))
-    return staged(similar.select("a", "b"), "similar-pairs")
+    similar = staged(similar.select("a", "b"), "similar-pairs")
+    free(near, sets)
+    return similar
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -174,19 +184,25 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     keyed = chosen.select(F.col("row").alias("node"), F.explode("keys").alias("key"))
     shared = staged(keyed.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("other")).where("other > pivot").select("key", "pivot"), "shared-segments")
     members = staged(keyed.join(shared, "key"), "segment-members")
+    free(shared)
     pairs = staged(members.where("node > pivot").select(F.col("node").alias("a"), F.col("pivot").alias("b")).distinct(), "first-pairs")
     links = _similar_pairs(pairs, facts, docs, classes, width, percent)
+    free(pairs)
 
     # Members of a bucket that are still apart are compared with one another.
-    joined = staged(components(links), "first-components")
+    with temporary(docs.sparkSession) as keep:
+        joined = keep(staged(components(links), "first-components"))
     placed = members.select("key", "node").join(joined, "node", "left").select("key", "node", F.coalesce("root", "node").alias("root"))
     apart = staged(placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key"), "open-segments")
     bits = [F.get("sketch", F.lit(i)).alias(f"bits_{i}") for i in range(SHORT_SKETCH)]
     left = placed.join(apart, "key").join(facts, "node").select("key", "node", "root", "n_shingles", *bits)
-    rest = tile_pairs(left, "key").mapInArrow(_may_be_similar(percent), "a long, b long").distinct()
-    more = _similar_pairs(rest, facts, docs, classes, width, percent)
+    with temporary(docs.sparkSession) as keep:
+        rest = tile_pairs(left, "key").mapInArrow(_may_be_similar(percent), "a long, b long").distinct()
+        more = keep(_similar_pairs(rest, facts, docs, classes, width, percent))
+    free(members, joined, apart, facts)
 
-    roots = staged(components(links.union(more)), "components")
+    with temporary(docs.sparkSession) as keep:
+        roots = keep(staged(components(links.union(more)), "components"))
     named = classes.join(roots, "node", "left").select("digest", "smallest", F.coalesce("root", "node").alias("root"))
     least = staged(named.groupBy("root").agg(F.min("smallest").alias("component_id")), "component-names")
     named = staged(named.join(least, "root").select("digest", "component_id", "root"), "named-classes")
@@ -202,9 +218,11 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     one document. All columns are kept.
     """
     key = ["doc_id", "text_hash"]
-    groups = staged(similar_groups(docs, width, percent).select(*key, "group"), "groups")
+    with temporary(docs.sparkSession) as keep:
+        groups = keep(staged(similar_groups(docs, width, percent).select(*key, "group"), "groups"))
     best = staged(groups.groupBy("group").agg(F.min(F.struct(*key)).alias("best")).select("best.*").distinct(), "survivors")
     repeated = staged(groups.groupBy(*key).count().where("count > 1").select(*key), "repeated-rows")
+    free(groups)
     row = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
     def matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

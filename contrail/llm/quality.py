@@ -56,6 +56,9 @@ class ByteNetwork:
             first, last = np.searchsorted(ends, [lo, hi - 1], "right")
             cuts = np.concatenate([[lo], ends[first:last]]) - lo
             for text, a, b in zip(range(first, last + 1), cuts, [*cuts[1:], hi - lo]):
+                b = min(b, ends[text] - WIDTH + 1 - lo)  # windows that start in the padding would see the next text
+                if a >= b:
+                    continue
                 at = out[a:b].argmax(0)
                 top = out[a + at, np.arange(FILTERS)]
                 higher = top > best[text]

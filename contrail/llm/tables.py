@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,8 +19,9 @@ from contrail.session import checkpoint_dir
 
 BROADCAST_BYTES = 8 << 20
 SLICE_BYTES = 4 << 20
-#: Folders of the tables that this process has staged.
+#: Folders of the tables that this process has staged and not deleted, by table and in order.
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_STAGED: list[str] = []
 
 
 def shared_folder(df: DataFrame, name: str) -> str:
@@ -37,15 +39,35 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     write_once(df, path)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[out] = path
+    _STAGED.append(path)
     return out
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+    _STAGED.remove(path)
+
+
 def free(*tables: DataFrame) -> None:
     """Delete tables that ``staged`` returned, once everything computed from them has been staged itself."""
     for df in tables:
-        jvm, path = df.sparkSession._jvm, _FOLDERS.pop(df)
-        folder = jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+        _delete(df.sparkSession, _FOLDERS.pop(df))
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete the tables staged within the block at its end, except those given to the function that it hands out."""
+    first, kept = len(_STAGED), set()
+
+    def keep(df: DataFrame) -> DataFrame:
+        kept.add(_FOLDERS[df])
+        return df
+
+    yield keep
+    for path in _STAGED[first:]:
+        if path not in kept:
+            _delete(spark, path)
 
 
 def write_once(df: DataFrame, path: str) -> None:

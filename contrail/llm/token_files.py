@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.llm import ans
-from contrail.llm.tables import shared_folder, slices, small, staged, write_once
+from contrail.llm.tables import free, shared_folder, slices, small, staged, write_once
 
 BLOCK_TOKENS = 1 << 19
 CACHED_PIECES = 600_000
@@ -185,6 +185,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     starts = staged(sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")), "token-shards")
     placed = plain.join(small(starts, 16), "shard").withColumn("first", F.col("first") + F.col("shard_start")).drop("shard_start")
     write_once(placed.mapInArrow(_coded(spark.sparkContext.broadcast(freq)), CODED), f"{path}/blocks")
+    free(plain, starts)
 
 
 def read_tokens(spark: SparkSession, path: str, with_ids: bool = False) -> DataFrame:
