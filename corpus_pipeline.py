@@ -12,7 +12,7 @@ from contrail.llm.contamination import find_contamination
 from contrail.llm.jaccard import keep_one_of_each
 from contrail.llm.mixture import mix
 from contrail.llm.quality import quality_network, score_quality
-from contrail.llm.tables import file_order, shared_folder, staged
+from contrail.llm.tables import file_order, shared_folder, staged, temporary
 from contrail.llm.token_files import read_tokens, tokenizer_file, write_tokens
 
 
@@ -56,8 +56,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over ``documents``; each result is written and read again before the next stage."""
+    """All stages over ``documents``; each result is written and read again before the next stage, and a stage's own tables are deleted."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = staged(stage(spark, docs, data_dir), f"corpus-{name}")
+        with temporary(spark) as keep:
+            docs = keep(staged(stage(spark, docs, data_dir), f"corpus-{name}"))
     return STAGES[-1][1](spark, docs, data_dir)
