@@ -2,10 +2,10 @@
 
 The hashes of a set's shingles are XORed into a sketch of many segments, each
 shingle into one of them. Similar sets of about the same size differ in d
-shingles at most, so their sketches differ in d segments at most, and of d + 2
-segments two at least are equal. Texts that share a segment with shingles are
-candidates. Unlike texts share empty segments by chance, so these count only in
-pairs. A short sketch, in which each shingle flips one bit, differs in no more bits than
+shingles at most, so their sketches differ in d segments at most, and of d + 3
+segments three at least are equal. Texts that share a segment with shingles are
+candidates. Unlike texts share empty segments by chance, so these count only
+three at a time. A short sketch, in which each shingle flips one bit, differs in no more bits than
 the sets differ in shingles; with the sizes it rules out most candidates, and
 the sets themselves decide.
 
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ from contrail.llm.tiles import tile_pairs
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHORT_SKETCH = 16
 #: With so many segments, empty ones are left out: that two sets at the similarity limit
-#: share no other one then has a probability below 1e-100.
-MANY_SEGMENTS = 1024
+#: share no other one then has a probability below 1e-12.
+MANY_SEGMENTS = 64
+#: Empty segments that texts must have in common to be compared.
+EMPTY_TOGETHER = 3
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -68,9 +71,9 @@ class Bands:
         self.array = np.array(self.starts)
 
     def segments(self, zone: int) -> int:
-        """Two more than the shingles in which two similar sets of bands ``zone`` - 1 and ``zone`` can differ."""
+        """``EMPTY_TOGETHER`` more than the shingles in which two similar sets of bands ``zone`` - 1 and ``zone`` can differ."""
         largest = self.starts[zone + 1] - 1
-        return (100 - self.percent) * 2 * largest // (100 + self.percent) + 2
+        return (100 - self.percent) * 2 * largest // (100 + self.percent) + EMPTY_TOGETHER
 
     def keys(self, found: np.ndarray) -> np.ndarray:
         """Hashed (zone, segment, bits) of a set, for both zones that its band takes part in."""
@@ -86,9 +89,8 @@ class Bands:
             full = np.bincount(place, minlength=n) > 0
             out.append(keys[full])
             if n < MANY_SEGMENTS:
-                empty = keys[~full]
-                a, b = np.triu_indices(len(empty), 1)
-                out.append(_mixed(empty[a] * ODD[0] + empty[b]))
+                groups = np.array([*combinations(keys[~full], EMPTY_TOGETHER)], np.uint64).reshape(-1, EMPTY_TOGETHER)
+                out.append(_mixed((groups * np.array(ODD)).sum(1, dtype=np.uint64)))
         return np.concatenate(out).view(np.int64)
 
 
