@@ -18,6 +18,7 @@ import math
 import re
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from urllib.parse import unquote_to_bytes
 
@@ -31,7 +32,11 @@ from contrail.llm.tables import BROADCAST_BYTES, shared_folder, staged
 
 FILE_BYTES = 16 << 20
 RANGE_ROWS = 20_000
+SAMPLE_KEYS = 20_000
 END = "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Characters that a URL in a record's header cannot hold.
+UNSAFE = [*map(chr, range(33)), "\x7f"]
 NO_TIME = "1970-01-01T00:00:00Z"
 CAPTURE = StructType()
 for _name in ("url_key", "captured_at", "url", "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "archive", "offset", "length"):
@@ -56,8 +61,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
 
     A null html is an empty payload. Of equal payloads, all rows with the
     smallest page_id are responses and the others revisits; a null page_id
-    counts as larger than any other. Control characters, blanks and ``%`` in
-    URLs are percent-encoded in the header. Other columns are left out.
+    counts as larger than any other. Control characters and blanks in URLs are
+    percent-encoded in ``WARC-Target-URI``; ``Page-URL`` then keeps the URL as it
+    was, percent-encoded once more. Other columns are left out.
     """
     payload = F.coalesce("html", F.lit(""))
     time = F.col("captured_at").cast("string") if "captured_at" in pages.columns else F.lit(NO_TIME)
@@ -69,16 +75,17 @@ def write_archives(pages: DataFrame, path: str) -> None:
         repeated = F.broadcast(repeated)
     rows = rows.join(repeated, "digest", "left")
     again = F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
-    url = F.col("url")
-    for c in ["%", *map(chr, range(33)), "\x7f"]:
-        url = F.replace(url, F.lit(c), F.lit(f"%{ord(c):02X}"))
+    encoded = lambda url, characters: reduce(lambda u, c: F.replace(u, F.lit(c), F.lit(f"%{ord(c):02X}")), characters, url)
+    target = encoded(F.col("url"), UNSAFE)
+    original = F.when(target != F.col("url"), encoded(F.col("url"), ["%", *UNSAFE]))
     http = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
     size = len(http) + F.when(again, 0).otherwise(F.octet_length("payload"))
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(again, "revisit").otherwise("response"),
         _line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("page_id").cast("string"), F.lit(">"))),
         _line("WARC-Refers-To", F.when(again, F.concat(F.lit("<urn:page:"), F.col("first").cast("string"), F.lit(">")))),
-        _line("WARC-Target-URI", url), _line("WARC-Date", F.col("time")), _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
+        _line("WARC-Profile", F.when(again, SAME_PAYLOAD)),
+        _line("WARC-Target-URI", target), _line("Page-URL", original), _line("WARC-Date", F.col("time")), _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
         _line("Payload-Length", F.octet_length("payload")), F.lit("\r\nContent-Type: application/http; msgtype=response"), _line("Content-Length", size),
     )
     records = rows.select(F.concat(head, F.lit(END + http), F.when(again, "").otherwise(F.col("payload"))).alias("value"))
@@ -119,7 +126,7 @@ def capture_run(name: str, data: bytes) -> list[dict]:
         digest = fields["WARC-Payload-Digest"].removeprefix("sha1:")
         if fields["WARC-Type"] == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
             raise ValueError(f"damaged payload in {name} at byte {offset}")
-        url = unquote_to_bytes(fields["WARC-Target-URI"]).decode() if "WARC-Target-URI" in fields else None
+        url = unquote_to_bytes(fields["Page-URL"]).decode() if "Page-URL" in fields else fields.get("WARC-Target-URI")
         size = len(payload) if fields["WARC-Type"] == "response" else int(fields["Payload-Length"])
         run.append({"url_key": url_key(url), "captured_at": fields["WARC-Date"], "url": url, "page_id": page(fields.get("WARC-Record-ID")), "payload_bytes": size, "payload_digest": digest, "record_type": fields["WARC-Type"], "refers_to": page(fields.get("WARC-Refers-To")), "archive": name, "offset": offset, "length": length})
     return sorted(run, key=_order)
@@ -182,15 +189,15 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     """The capture index of a folder of archives: key_range and place give the global order, then the fields of ``CAPTURE``.
 
     Equal keys are ordered by page_id, null last. Boundaries come from about
-    20,000 evenly spaced keys of the runs; they balance the ranges and do not
-    change the result.
+    ``SAMPLE_KEYS`` keys, drawn by a hash of the capture's place so that archives
+    of all sizes count alike; they balance the ranges and do not change the result.
     """
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     runs = staged(archives.mapInArrow(_runs, PIECE), "capture-runs")
     total = runs.agg(F.coalesce(F.sum(F.size("captures")), F.lit(0))).first()[0]
-    spaced = F.filter("captures", lambda c, i: i % max(1, total // 20_000) == 0)
-    keys = sorted(_order(r[0].asDict()) for r in runs.select(F.explode(spaced)).select(F.struct("col.url_key", "col.captured_at", "col.page_id")).collect())
-    ranges = max(1, math.ceil(total / RANGE_ROWS))
+    drawn = F.filter("captures", lambda c: F.pmod(F.xxhash64(c["archive"], c["offset"]), F.lit(max(1, total))) < SAMPLE_KEYS)
+    keys = sorted(_order(r[0].asDict()) for r in runs.select(F.explode(drawn)).select(F.struct("col.url_key", "col.captured_at", "col.page_id")).collect())
+    ranges = max(1, math.ceil(total / RANGE_ROWS)) if keys else 1
     bounds = [keys[len(keys) * i // ranges] for i in range(1, ranges)]
     pieces = runs.mapInArrow(_cut(bounds), runs.schema)
     return pieces.repartition(ranges, "key_range").sortWithinPartitions("key_range").mapInArrow(_merge, INDEX)

@@ -59,6 +59,29 @@ def test_odd_pages_and_order(spark, monkeypatch):
     assert read_index(spark, empty).count() == 0
 
 
+def test_many_small_archives_give_even_ranges(spark, monkeypatch):
+    """Made-up pages, three to an archive; the sample of keys is much smaller than the number of archives."""
+    monkeypatch.setattr("contrail.llm.warc.RANGE_ROWS", 100)
+    monkeypatch.setattr("contrail.llm.warc.SAMPLE_KEYS", 200)
+    pages = spark.range(0, 900, 1, 300).selectExpr("id page_id", "concat('http://', 'abc', id % 3, '.test/', id) url", "concat('page ', id) html")
+    path = shared_folder(pages, "warc")
+    write_archives(pages, path)
+    ranges = [r["count"] for r in read_index(spark, path).groupBy("key_range").count().collect()]
+    assert sum(ranges) == 900 and len(ranges) == 9 and max(ranges) < 250
+
+
+def test_headers_keep_encoded_urls(spark):
+    """Other readers find the URL as it was; one with blanks is encoded once and comes back unchanged."""
+    urls = ["http://a.test/x%20y?q=%C3%A9", "http://a.test/x y%20z"]
+    pages = spark.createDataFrame([(i, u, "same") for i, u in enumerate(urls)], "page_id long, url string, html string").coalesce(1)
+    path = shared_folder(pages, "warc")
+    write_archives(pages, path)
+    heads = [fields for row in spark.read.format("binaryFile").load(path).collect() for _, _, fields, _ in records(bytes(row.content))]
+    assert sorted(f["WARC-Target-URI"] for f in heads) == ["http://a.test/x%20y%20z", urls[0]]
+    assert ["WARC-Profile" in f for f in heads] == [f["WARC-Type"] == "revisit" for f in heads]
+    assert sorted(r.url for r in read_index(spark, path).collect()) == sorted(urls)
+
+
 def test_url_key():
     assert url_key("https://www.Example.com/a?b") == "com,example,www)/a?b"
     assert url_key(None) == ")"
