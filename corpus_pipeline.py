@@ -1,11 +1,15 @@
 """Turn the ``documents`` table into token files, stage by stage.
 
 Each stage takes (spark, docs, folder of the tables) and works on all rows that
-the stage before it kept. All but the last return the columns of ``documents``.
+the stage before it kept. All but the last return the columns of ``documents``
+as they came, whatever further columns there are and whatever their names. Rows
+without text count as empty texts, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.llm.contamination import find_contamination
@@ -16,11 +20,19 @@ from contrail.llm.tables import file_order, shared_folder, staged, temporary
 from contrail.llm.token_files import read_tokens, tokenizer_file, write_tokens
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """Rows of ``docs`` for which ``condition`` holds on the columns that ``judge`` appends.
+
+    Columns but the text are numbered meanwhile, so that none has the name of a new one.
+    """
+    numbered = docs.toDF(*(c if c == "text" else f"column_{i}" for i, c in enumerate(docs.columns)))
+    return judge(numbered).where(condition).select(numbered.columns).toDF(*docs.columns)
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality network finds more likely bad than good."""
     network = quality_network(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = score_quality(docs, network)
-    return scored.where("score >= 0.5").select(docs.columns)
+    return _kept(docs, lambda rows: score_quality(rows, network), "score >= 0.5")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,8 +42,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with at least a twentieth of their words from the benchmark."""
-    found = find_contamination(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return found.where("not contaminated").select(docs.columns)
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return _kept(docs, lambda rows: find_contamination(rows, benchmark), "not contaminated")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
