@@ -31,6 +31,23 @@ def test_token_files_keep_the_training_order(spark, mid_dir):
     assert [r["doc_id"] for r in tokens.orderBy("start").collect()] == want
 
 
+def test_odd_rows_and_clashing_columns(spark, mid_dir):
+    """Nulls, repeated rows, a very long text and columns named like those that stages compute."""
+    clashing = ["score", "items", "hits", "n_words", "n_hit", "contaminated", "size", "source_size", "target", "taken", "position", "row", "component_id"]
+    docs = spark.read.parquet(f"{mid_dir}/documents.parquet").where("doc_id % 5 = 0")  # fewer rows, for a short test
+    long_text = docs.selectExpr("-1L doc_id", "repeat(concat(text, ' '), 200) text", "lang", "source", "n_chars").limit(1)
+    none = docs.selectExpr("-2L doc_id", "cast(null as string) text", "cast(null as string) lang", "cast(null as string) source", "n_chars").limit(2)
+    docs = docs.unionByName(docs.limit(3)).unionByName(long_text).unionByName(none)
+    docs = staged(docs.selectExpr("*", *(f"concat('{c} of ', doc_id) {c}" for c in clashing)), "test-clashing")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before = docs
+        docs = staged(stage(spark, docs, mid_dir), f"test-{name}")
+        assert docs.columns == columns and docs.count() > 0
+        assert docs.join(before.distinct(), "doc_id", "left_anti").count() == 0
+        assert docs.where(" or ".join(f"not {c} <=> concat('{c} of ', doc_id)" for c in clashing)).count() == 0
+
+
 def test_empty_table(spark, mid_dir):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet").limit(0)
     for name, stage in corpus_pipeline.STAGES:
