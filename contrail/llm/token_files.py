@@ -13,6 +13,7 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +28,39 @@ BLOCK_TOKENS = 1 << 19
 CACHED_PIECES = 600_000
 #: Text encoded at a time; each byte takes about 50 bytes of a task's memory meanwhile.
 ENCODED_BYTES = 2 << 20
-PLAIN = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary"
+PLAIN = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary, uses binary"
 CODED = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, lanes int, words binary, states binary, offsets array<long>, ids_crc32 long"
 READ = "doc_id long, start long, n_tokens long, ids_crc32 long"
 
 
+def _byte_pairs() -> np.ndarray:
+    """Whether the usual split pattern always cuts between two bytes, by 256 * first + second.
+
+    It cuts where runs of ASCII letters, digits and marks meet, and at their
+    end before a line break. An apostrophe may belong to the letters after it
+    and to the marks before it, so it only ends letters and digits.
+    """
+    kind = np.zeros(256, np.uint8)
+    kind[0x21:0x7F] = 3
+    kind[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+    kind[0x30:0x3A] = 2
+    kind[0x27], kind[0x0A] = 4, 5
+    cuts = np.zeros((6, 6), bool)
+    cuts[1, [2, 3, 4, 5]] = cuts[2, [1, 3, 4, 5]] = cuts[3, [1, 2, 5]] = True
+    return cuts[kind[:, None], kind].ravel()
+
+
+BYTE_PAIRS = _byte_pairs()
+
+
 class PieceEncoder:
     """Encode texts with a tokenizer, each distinct piece once.
 
     A byte-level BPE with the usual split pattern never joins a space and the
-    word after it to what stands before, so texts are cut there and the pieces'
-    ids are looked up. For other tokenizers, and for texts that hold a special
-    token's string, the whole text is encoded.
+    word after it to what stands before, nor a word to the mark after it, so
+    texts are cut there and the pieces' ids are looked up. For other
+    tokenizers, and for texts that hold a special token's string, the whole
+    text is encoded.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -54,11 +76,24 @@ class PieceEncoder:
         self.n_bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
             self.n_bytes[i] = len(token)
-        self.forget()
-
-    def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.met_again = np.zeros(0, bool)
+
+    def ids_at(self, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known pieces one after the other, and where each piece's ids start and the last ones end."""
+        sizes = self.ends[place + 1] - self.ends[place]
+        edges = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.repeat(self.ends[place] - edges[:-1], sizes)
+        at += np.arange(edges[-1])
+        return self.ids[at], edges
+
+    def forget(self) -> None:
+        """Keep only the pieces that were met again since the last time."""
+        kept, pieces = np.flatnonzero(self.met_again), list(self.known)
+        self.ids, self.ends = self.ids_at(kept)
+        self.known = {pieces[i]: new for new, i in enumerate(kept.tolist())}
+        self.met_again = np.zeros(len(kept), bool)
 
     def whole(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -78,20 +113,24 @@ class PieceEncoder:
         word = ((after > 0x20) & (after < 0x7F)) | (after == 0xC3)  # no white space begins with these bytes
         cut = np.zeros(len(body) + 1, bool)
         cut[:-2] = (body[:-1] == 0x20) & word
+        pairs = BYTE_PAIRS[body[:-1].astype(np.uint16) << 8 | after]
+        cut[1:-1] |= pairs
+        # A single line break after such a run stands alone as well.
+        cut[2:-1] |= pairs[:-1] & (after[:-1] == 0x0A) & (after[1:] > 0x20) & (after[1:] < 0x7F)
         cut[ends] = True
         cuts = np.flatnonzero(cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts.astype(np.int64)), pa.py_buffer(raw)]).dictionary_encode()
         place = self.look_up(pieces.dictionary.to_pylist())[pieces.indices.to_numpy()]
-        sizes = self.ends[place + 1] - self.ends[place]
-        last = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.repeat(self.ends[place] - last[:-1], sizes)
-        at += np.arange(last[-1])
-        return self.ids[at], np.diff(last[np.searchsorted(cuts, ends)])
+        ids, edges = self.ids_at(place)
+        return ids, np.diff(edges[np.searchsorted(cuts, ends)])
 
     def look_up(self, pieces: list[bytes]) -> np.ndarray:
         if len(self.known) > CACHED_PIECES:
             self.forget()
-        new = [p for p in pieces if p not in self.known]
+        place = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(place < 0)
+        self.met_again[place[place >= 0]] = True
+        new = [pieces[i] for i in missing.tolist()]
         # New pieces that begin with a space are encoded as one text; byte counts tell whose ids are whose.
         inner = [p for p in new if p[:1] == b" " and p[1:2] > b" "]
         ids = self.whole([b"".join(inner).decode()])[0]
@@ -101,7 +140,9 @@ class PieceEncoder:
         self.known.update(zip(inner + first, range(len(self.known), len(self.known) + len(new))))
         self.ids = np.concatenate([self.ids, ids, *found])
         self.ends = np.concatenate([self.ends, self.ends[-1] + ends, self.ends[-1] + len(ids) + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        self.met_again = np.concatenate([self.met_again, np.zeros(len(new), bool)])
+        place[missing] = np.fromiter(map(self.known.__getitem__, new), np.int64, len(new))
+        return place
 
 
 @lru_cache(maxsize=1)
@@ -119,7 +160,7 @@ def _tokenized(tokenizer_json: str, end_id: int):
 
         def flush() -> pa.RecordBatch:
             ids = np.concatenate(parts)
-            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()), "first": [first], "doc_ids": pa.array([docs], pa.list_(pa.int64())), "lengths": pa.array([sizes], pa.list_(pa.int32())), "ids": [ids.tobytes()]})
+            return pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "block": pa.array([block], pa.int32()), "first": [first], "doc_ids": pa.array([docs], pa.list_(pa.int64())), "lengths": pa.array([sizes], pa.list_(pa.int32())), "ids": [ids.tobytes()], "uses": [np.bincount(ids).tobytes()]})
 
         for batch in slices(batches, "text", ENCODED_BYTES):
             ids, lengths = encoder(batch.column("text"))
@@ -138,12 +179,13 @@ def _tokenized(tokenizer_json: str, end_id: int):
 
 
 def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up how often the blocks use each token id."""
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            found = np.bincount(np.frombuffer(ids, np.uint32), minlength=len(total))
-            found[: len(total)] += total
-            total = found
+        for uses in batch.column("uses").to_pylist():
+            found = np.frombuffer(uses, np.int64)
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[: len(found)] += found
     used = np.flatnonzero(total)
     yield pa.RecordBatch.from_pydict({"id": used, "n": total[used]})
 
@@ -173,7 +215,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     keys = {f"key_{i}": key for i, key in enumerate(order or (F.col("doc_id"), F.xxhash64("text")))}
     ordered = docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items())).sort(*keys).select("doc_id", "text")
     plain = staged(ordered.mapInArrow(_tokenized(tokenizer_json, end_id), PLAIN), "token-ids")
-    counts = plain.select("ids").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per token of the vocabulary at most
+    counts = plain.select("uses").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per token of the vocabulary at most
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["id"]] = counts["n"]
     freq = ans.scaled(total)
@@ -183,7 +225,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     sizes = plain.groupBy("shard").agg(F.sum(F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     before = Window.partitionBy(F.lit(0)).orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
     starts = staged(sizes.select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")), "token-shards")
-    placed = plain.join(small(starts, 16), "shard").withColumn("first", F.col("first") + F.col("shard_start")).drop("shard_start")
+    placed = plain.join(small(starts, 16), "shard").withColumn("first", F.col("first") + F.col("shard_start")).drop("shard_start", "uses")
     write_once(placed.mapInArrow(_coded(spark.sparkContext.broadcast(freq)), CODED), f"{path}/blocks")
     free(plain, starts)
 

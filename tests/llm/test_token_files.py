@@ -3,12 +3,13 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from contrail.llm import ans
+from contrail.llm import ans, token_files
 from contrail.llm.tables import shared_folder
-from contrail.llm.token_files import read_tokens, tokenized_documents, tokenizer_file, write_tokens
+from contrail.llm.token_files import PieceEncoder, read_tokens, tokenized_documents, tokenizer_file, write_tokens
 
 
 @pytest.mark.parametrize("n", [0, 1, 511, 2048 * 3 + 1, 1_300_000])
@@ -35,6 +36,18 @@ def want(docs):
     return out
 
 
+def test_pieces_equal_whole_texts(monkeypatch):
+    """Texts of random marks, blanks and letters get the ids that the tokenizer gives them, also after pieces were forgotten."""
+    monkeypatch.setattr(token_files, "CACHED_PIECES", 2_000)
+    rng, encoder = np.random.default_rng(5), PieceEncoder(tokenizer_file())
+    parts = ["a", "s", "ve", "Z", "été", "ß", "名", "7", "42", "'", "'s", ",", ".", "(", "—", "\n", "\r", "\t", " ", "  ", "\u00a0", "\u3000", "\x1c", "\x85", "\u0301", "²", "🙂"]
+    for _ in range(60):
+        texts = ["".join(rng.choice(parts, rng.integers(0, 40))) for _ in range(200)]
+        ids, lengths = encoder(pa.array(texts))
+        found = np.split(ids, np.cumsum(lengths)[:-1])
+        assert [x.tolist() for x in found] == [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_documents(spark, mid_dir):
     docs = sorted(tuple(r) for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").collect())
     assert sorted(tuple(r) for r in tokenized_documents(spark, mid_dir).collect()) == want(docs)
