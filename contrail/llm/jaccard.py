@@ -3,7 +3,8 @@
 The hashes of a set's shingles are XORed into a sketch of many segments, each
 shingle into one of them. Similar sets of about the same size differ in d
 shingles at most, so their sketches differ in d segments at most, and of d + 3
-segments three at least are equal. Texts that share a segment with shingles are
+segments three at least are equal. Of large sets so many segments are equal that
+a fixed number of them is enough. Texts that share a segment with shingles are
 candidates. Unlike texts share empty segments by chance, so these count only
 three at a time. A short sketch, in which each shingle flips one bit, differs in no more bits than
 the sets differ in shingles; with the sizes it rules out most candidates, and
@@ -18,6 +19,7 @@ only pairs that may be similar leave the task.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import combinations
@@ -34,9 +36,14 @@ from contrail.llm.tiles import tile_pairs
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 SHORT_SKETCH = 16
-#: With so many segments, empty ones are left out: that two sets at the similarity limit
-#: share no other one then has a probability below 1e-12.
+#: With so many segments, empty ones are left out and only some of the others are looked at:
+#: that two similar sets share none of these has a probability of ``MISSED`` at most.
 MANY_SEGMENTS = 64
+MISSED = 1e-12
+#: Many segments are so many times the shingles that can differ, so that more of them are equal.
+SPREAD = 1.5
+#: Bands of large sets end at so many times their start, so that most sets lie in one zone only.
+WIDE_BAND = 1.6
 #: Empty segments that texts must have in common to be compared.
 EMPTY_TOGETHER = 3
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -61,32 +68,61 @@ def shingles(text: bytes, width: int) -> np.ndarray:
 
 
 class Bands:
-    """Size bands for a similarity of ``percent``: similar sets lie in the same band or in neighbouring ones."""
+    """Size bands for a similarity of ``percent``: similar sets lie in the same band or in neighbouring ones.
+
+    A band's zone takes all of its sets, and those of the next band that are
+    small enough to be similar to one of them.
+    """
 
     def __init__(self, percent: int) -> None:
         self.percent = percent
         self.starts = [1]
         while self.starts[-1] < 1 << 40:
-            self.starts.append(self.starts[-1] * 100 // percent + 1)
+            first = self.starts[-1]
+            self.starts.append(max(first * 100 // percent + 1, int(first * WIDE_BAND) if self._differ(first) >= MANY_SEGMENTS else 0))
         self.array = np.array(self.starts)
+        self.sent = self._sent()
+
+    def _differ(self, last: int) -> int:
+        """The most shingles in which similar sets can differ, if the smaller has ``last`` at most."""
+        return (100 - self.percent) * (last + last * 100 // self.percent) // (100 + self.percent)
+
+    def _sent(self) -> int:
+        """How many of many segments are enough for similar sets to share one that has shingles.
+
+        With x differing shingles a segment, one is equal with a probability of
+        exp(-x), and has common shingles with one of 1 - exp(-x * common / differing).
+        Segments do not favour one another, so the chances to miss multiply.
+        """
+        common = self.percent / (100 - self.percent) if self.percent < 100 else math.inf
+        most = 1 / SPREAD
+        least = most * self.percent / 100 / max(WIDE_BAND, 100 / self.percent)
+        equal = min(math.exp(-x) * (1 - math.exp(-x * common)) for x in (most, least))
+        return math.ceil(math.log(MISSED) / math.log(1 - equal))
+
+    def zones(self, size: int) -> list[int]:
+        band = int(np.searchsorted(self.array, size, "right")) - 1
+        return [band, band - 1] if band and self.percent * size <= 100 * (self.starts[band] - 1) else [band]
 
     def segments(self, zone: int) -> int:
-        """``EMPTY_TOGETHER`` more than the shingles in which two similar sets of bands ``zone`` - 1 and ``zone`` can differ."""
-        largest = self.starts[zone + 1] - 1
-        return (100 - self.percent) * 2 * largest // (100 + self.percent) + EMPTY_TOGETHER
+        """``EMPTY_TOGETHER`` more than the shingles in which similar sets of a zone can differ; if these are many, ``SPREAD`` times as many."""
+        differ = self._differ(self.starts[zone + 1] - 1)
+        return differ + EMPTY_TOGETHER if differ + EMPTY_TOGETHER < MANY_SEGMENTS else int(differ * SPREAD)
 
     def keys(self, found: np.ndarray) -> np.ndarray:
-        """Hashed (zone, segment, bits) of a set, for both zones that its band takes part in."""
+        """Hashed (zone, segment, bits) of a set, for the zones that it takes part in."""
         if not len(found):
             return np.zeros(0, np.int64)
-        band, out = int(np.searchsorted(self.array, len(found), "right")) - 1, []
-        for zone in (band, band + 1):
+        out, mixed = [], _mixed(found)
+        for zone in self.zones(len(found)):
             n = self.segments(zone)
             place = (found % np.uint64(n)).astype(np.int64)
-            bits = np.zeros(n, np.uint64)
-            np.bitwise_xor.at(bits, place, _mixed(found))
-            keys = _mixed(_mixed(bits + ODD[0]) ^ (np.arange(n, dtype=np.uint64) * ODD[2] + np.uint64(zone)))
-            full = np.bincount(place, minlength=n) > 0
+            sent = n if n < MANY_SEGMENTS else min(n, self.sent)
+            here = place < sent
+            bits = np.zeros(sent, np.uint64)
+            np.bitwise_xor.at(bits, place[here], mixed[here])
+            keys = _mixed(_mixed(bits + ODD[0]) ^ (np.arange(sent, dtype=np.uint64) * ODD[2] + np.uint64(zone)))
+            full = np.bincount(place[here], minlength=sent) > 0
             out.append(keys[full])
             if n < MANY_SEGMENTS:
                 groups = np.array([*combinations(keys[~full], EMPTY_TOGETHER)], np.uint64).reshape(-1, EMPTY_TOGETHER)

@@ -3,10 +3,11 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from contrail.llm.components import components, spanning_links
-from contrail.llm.jaccard import join_similar, keep_one_of_each, linked_documents
+from contrail.llm.jaccard import Bands, join_similar, keep_one_of_each, linked_documents
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -83,3 +84,18 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == docs.columns
     want = [(2, long.upper()), (5, "other text"), (5, "unrelated words here"), (None, "null id"), (1, None), (3, "")]
     assert sorted((tuple(r)[:2] for r in kept.collect()), key=str) == sorted(want, key=str)
+
+
+@pytest.mark.parametrize("percent", [50, 80, 90])
+def test_sets_at_the_limit_share_a_key(percent):
+    """Made-up sets of all sizes, as different as the limit allows; large ones send no more keys than others."""
+    rng, bands = np.random.default_rng(percent), Bands(percent)
+    for size in [*range(1, 60), *np.geomspace(60, 40000, 300).astype(int)]:
+        common = -(-percent * size // 100)
+        union = rng.integers(0, 1 << 63, size, dtype=np.uint64)
+        extra = int(rng.integers(0, size - common + 1))
+        a, b = union[: common + extra], np.concatenate([union[:common], union[common + extra :]])
+        keys = bands.keys(a), bands.keys(b)
+        assert np.intersect1d(*keys).size
+        if size > 2000:
+            assert max(map(len, keys)) <= 2 * bands.sent < 500
