@@ -27,6 +27,10 @@ from contrail.llm.tables import free, slices, staged, texts
 from contrail.llm.token_files import tokenizer_file
 
 CACHED_WORDS = 200_000
+#: Text without spaces makes long words, whose tokens and links need far more memory.
+CACHED_BYTES = 64 << 20
+#: A block is a row of a few megabytes, so a task holds few of them while it writes or reads their table.
+GROUP_BYTES = 16 << 20
 BLOCK_BYTES = 2 << 20
 #: New words are encoded so many bytes at a time; the tokenizers slow down on longer texts.
 ENCODED_BYTES = 1 << 15
@@ -95,6 +99,7 @@ class Aligner:
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
         self.groups: list[str] = []
+        self.held = 0  # bytes
         self.facts = np.zeros((0, len(FACTS)), np.int64)  # a word without tokens has -1
         self.pairs, self.times, self.ends = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
 
@@ -110,7 +115,7 @@ class Aligner:
         return self.look_up(words.dictionary.to_pylist()), words.indices.to_numpy(), np.searchsorted(cuts, starts)
 
     def look_up(self, words: list[bytes]) -> np.ndarray:
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > CACHED_WORDS or self.held > CACHED_BYTES:
             self.forget()
         new = [w for w in words if w not in self.known]
         tail = np.frombuffer(b"".join((b"  " + w)[-2:] for w in new), np.uint8).reshape(-1, 2)
@@ -160,6 +165,7 @@ class Aligner:
     def add(self, words: list[bytes], facts: np.ndarray, groups: list[str], word: np.ndarray, pairs: np.ndarray, times: np.ndarray) -> None:
         self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         self.groups += groups
+        self.held += sum(map(len, words)) + sum(map(len, groups)) + pairs.nbytes + times.nbytes
         self.facts = np.concatenate([self.facts, facts])
         self.pairs, self.times = np.concatenate([self.pairs, pairs]), np.concatenate([self.times, times])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.bincount(word, minlength=len(words)))])
@@ -294,14 +300,14 @@ def align_tokenizers(docs: DataFrame, tokenizer_json: str, model: bytes, hashed:
     null or empty, or that a tokenizer changes, have no tokens. Repeated rows
     count as documents of their own; other columns are left out.
     """
-    blocks = staged(docs.select("doc_id", "text").mapInArrow(_aligned(tokenizer_json, model, hashed), BLOCK).withColumn("block", F.monotonically_increasing_id()), "aligned-texts")
+    blocks = staged(docs.select("doc_id", "text").mapInArrow(_aligned(tokenizer_json, model, hashed), BLOCK).withColumn("block", F.monotonically_increasing_id()), "aligned-texts", GROUP_BYTES)
     held = blocks.select("block", F.posexplode(F.arrays_zip("pairs", "in_docs")).alias("place", "x")).select("block", "place", "x.pairs", "x.in_docs")
     n_b = len(Pieces(model).bytes)
     counts = held.groupBy(F.col("pairs")).agg(F.sum("in_docs").alias("count"))
     highest = Window.partitionBy(F.floor(F.col("pairs") / n_b))  # as many rows as B has tokens at most
     counts = staged(counts.withColumn("best", (F.col("count") == F.max("count").over(highest)).cast("long")), "link-counts")
     back = held.join(counts, "pairs").groupBy("block").agg(F.collect_list(F.struct("place", "count", "best")).alias("counts"))  # a block's own links
-    back = staged(back, "block-counts")
+    back = staged(back, "block-counts", GROUP_BYTES)
     free(counts)
     empty = F.array().cast(back.schema["counts"].dataType)
     scored = blocks.drop("pairs", "in_docs").join(back, "block", "left").withColumn("counts", F.coalesce("counts", empty))

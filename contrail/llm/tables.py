@@ -29,14 +29,15 @@ def shared_folder(df: DataFrame, name: str) -> str:
     return f"{checkpoint_dir(df.sparkSession).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, group_bytes: int | None = None) -> DataFrame:
     """Write ``df`` once to shared storage and read it back.
 
     Later steps then restart from files that outlive any executor, and nothing
     upstream runs twice. The shuffle files of the write are dropped with it.
+    Tasks hold a row group in memory; give ``group_bytes`` if rows are large.
     """
     path = shared_folder(df, name)
-    write_once(df, path)
+    write_once(df, path, group_bytes)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     _FOLDERS[out] = path
     _STAGED.append(path)
@@ -70,13 +71,18 @@ def temporary(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]
             _delete(spark, path)
 
 
-def write_once(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet and free the shuffle files behind it, which nothing reads again."""
+def write_once(df: DataFrame, path: str, group_bytes: int | None = None) -> None:
+    """Write ``df`` as Parquet and free the shuffle files behind it, which nothing reads again.
+
+    With ``group_bytes``, a row group ends there. By default its size is first
+    looked at after 100 rows, however large they are.
+    """
+    options = {"parquet.block.size": group_bytes, "parquet.page.size.row.check.min": 1} if group_bytes else {}
     conf, key = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = conf.get(key)
     conf.set(key, "true")
     try:
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.options(compression="zstd", **options).parquet(path)
     finally:
         conf.set(key, before)
 

@@ -6,14 +6,18 @@ import os
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from contrail.llm import alignment
 from contrail.llm.alignment import align_tokenizers, piece_model
 from contrail.llm.merge_path import common_groups, cut_path
+from contrail.llm.tables import staged
 from contrail.llm.token_files import tokenizer_file
 
 ENDS = st.sets(st.integers(1, 60)).map(lambda s: np.array(sorted(s), np.int64))
@@ -80,3 +84,18 @@ def test_given_texts(spark, small_dir):
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_no_tokens(spark, texts):
     assert align_tokenizers(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), tokenizer_file(), piece_model()).count() == len(texts)
+
+
+def test_kept_words_are_bounded_in_bytes(monkeypatch):
+    """Made-up text without spaces, which makes each text one long word."""
+    monkeypatch.setattr(alignment, "CACHED_BYTES", 1 << 16)
+    aligner = alignment.Aligner(alignment.ByteLevel(alignment.tokenizer_file()), alignment.Pieces(alignment.piece_model()))
+    for i in range(60):
+        assert aligner.look_up([(" " + chr(0x4E00 + i) * 400).encode()]).tolist() == [len(aligner.known) - 1]
+    assert len(aligner.known) < 60 and aligner.held < 1 << 18
+
+
+def test_large_rows_make_small_row_groups(spark):
+    rows = spark.range(0, 40, 1, 1).select(F.transform(F.sequence(F.lit(1), F.lit(20_000)), lambda i: F.xxhash64(i, "id")).alias("values"))
+    path = staged(rows, "large-rows", 1 << 20).inputFiles()[0].removeprefix("file://")
+    assert pq.ParquetFile(path).metadata.num_row_groups > 4
