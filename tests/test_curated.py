@@ -93,3 +93,15 @@ def test_months_only_a_year_earlier(spark):
     flights = spark.createDataFrame(rows, "departure_city string, arrival_city string, flight_date date, revenue_usd double, passengers long, seat_capacity long")
     got = {(r[0], str(r[2])): tuple(r)[3:] for r in routes.yearly_growth(flights).collect()}
     assert got == {("a", "2025-03-01"): (1, 10.0, 0.5, 0, None), ("a", "2026-03-01"): (0, None, None, 1, 10.0), ("a", "2026-04-01"): (1, None, None, 0, None), ("c", "2025-08-01"): (1, 7.0, 0.5, 0, None)}
+
+
+def test_latest_record_is_shuffled_once(spark):
+    from contrail.operators.relational import latest_per_key
+
+    rows = spark.createDataFrame([("a", 1, "old"), ("a", 2, "new"), ("b", 1, None)], "id string, moment int, note string")
+    latest = latest_per_key(rows, "id", ["moment"])
+    assert sorted(map(tuple, latest.collect())) == [("a", 2, "new"), ("b", 1, None)]
+    plan = latest._jdf.queryExecution().sparkPlan()  # the final aggregate over the partial one, whose output is shuffled
+    while "Aggregate" not in plan.nodeName():
+        plan = plan.children().apply(0)
+    assert plan.children().apply(0).schema().json().count('"note"') == 1
