@@ -26,6 +26,8 @@ from contrail.llm.tables import free, shared_folder, slices, small, staged, writ
 
 BLOCK_TOKENS = 1 << 19
 CACHED_PIECES = 600_000
+#: Row groups of uncoded blocks end here, so that a task reads few blocks at a time.
+GROUP_BYTES = 4 << 20
 #: Text encoded at a time; each byte takes about 50 bytes of a task's memory meanwhile.
 ENCODED_BYTES = 2 << 20
 PLAIN = "shard int, block int, first long, doc_ids array<long>, lengths array<int>, ids binary, uses binary"
@@ -192,6 +194,7 @@ def _counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _coded(freq):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _encoder.cache_clear()  # the texts are all encoded, and its pieces fill much of a worker's memory
         table = ans.Table(freq.value)
         for batch in batches:
             for row in range(batch.num_rows):
@@ -214,7 +217,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str, end_id: int =
     spark = docs.sparkSession
     keys = {f"key_{i}": key for i, key in enumerate(order or (F.col("doc_id"), F.xxhash64("text")))}
     ordered = docs.select("doc_id", "text", *(key.alias(name) for name, key in keys.items())).sort(*keys).select("doc_id", "text")
-    plain = staged(ordered.mapInArrow(_tokenized(tokenizer_json, end_id), PLAIN), "token-ids")
+    plain = staged(ordered.mapInArrow(_tokenized(tokenizer_json, end_id), PLAIN), "token-ids", GROUP_BYTES)
     counts = plain.select("uses").mapInArrow(_counted, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()  # one row per token of the vocabulary at most
     total = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 1, np.int64)
     total[counts["id"]] = counts["n"]

@@ -1,6 +1,7 @@
 """Token files: exact round trips."""
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -63,3 +64,9 @@ def test_odd_texts(spark):
         back = read_tokens(spark, path, with_ids=True).orderBy("doc_id").collect()
         assert [tuple(r)[:4] for r in back] == want([r[:2] for r in some])
         assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in back)
+
+
+def test_coding_frees_the_encoder():
+    token_files._encoder(tokenizer_file())
+    assert list(token_files._coded(SimpleNamespace(value=np.array([1], np.uint32)))([])) == []
+    assert token_files._encoder.cache_info().currsize == 0
